@@ -9,16 +9,23 @@ session's checkpoint directory and return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .feeds import DAILY_FEEDS, FEEDS, bronze_table_name
-from .operators.resolve import bronze_state
-from .plans.bronze import load_bronze, refresh_latest
-from .plans.silver import SILVER_TABLE, build_silver
+from .feeds import DAILY_FEEDS, DIMENSION_FEEDS, EPIDEMIOLOGY, FEEDS, MOBILITY, SILVER, VACCINATIONS, bronze_table_name
+from .operators.contract import conform
+from .operators.resolve import bronze_state, current_state, newest_per_key, normalized, settle_files
+from .operators.upsert import ambiguous_matches, outcome_counts, upsert
+from .plans import reports
+from .plans.bronze import load_bronze, quarantine_rows, refresh_latest
+from .plans.silver import SILVER_TABLE, build_silver, match_counts, silver_join
 from .plans.workspace import Workspace
+from .sources import csv_lines
+from .sources.export import export
 from .sources.parsed import read_feeds, read_table
 
+ALL_FEEDS = DAILY_FEEDS + DIMENSION_FEEDS
+
 
 def _states(spark: SparkSession, folder: str, feeds=DAILY_FEEDS, with_refresh: bool = True) -> dict[str, DataFrame]:
     rows = read_feeds(spark, folder, list(feeds))
@@ -86,13 +93,357 @@ def silver_wide(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace.fresh(spark, "silver")
     wh = ws.warehouse
     build_silver(wh, _states(spark, folder))
-    return wh.read(SILVER_TABLE, [c for c in _silver_columns()])
+    return wh.read(SILVER_TABLE, SILVER.column_names)
+
+
+
+def silver_export(spark: SparkSession, folder: str) -> DataFrame:
+    """This run's silver join result exported to a Parquet target and read back.
+
+    A second export in the default mode must fail and leave the target as it
+    was; that refusal is checked before the target is returned.
+    """
+    ws = Workspace.fresh(spark, "export")
+    result = build_silver(ws.warehouse, _states(spark, folder))
+    target = ws.path("export", "silver_aggregated")
+    back = export(result, target)
+    try:
+        export(result, target, read_back=False)
+    except Exception:
+        pass
+    else:
+        raise RuntimeError("default-mode export overwrote an existing target")
+    return back
+
+
+def silver_match_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Spine rows of the silver join and how many found a row in each attached feed."""
+    return match_counts(_states(spark, folder))
+
+
+def spine_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of attached daily feeds that the silver left join drops."""
+    return reports.orphan_keys(_states(spark, folder))
+
+
+def spine_left_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest hospitalization and mobility rows left-joined onto latest epidemiology rows, no dedup."""
+    from .operators.joins import spine_join
+
+    rows = read_feeds(spark, folder, ["epidemiology", "hospitalizations", "mobility"])
+
+    def latest(feed):
+        return rows[feed].where(F.col("edition") == "latest").select("location_key", "date", *FEEDS[feed].measure_names)
+
+    return spine_join(latest("epidemiology"), [latest("hospitalizations"), latest("mobility")], ["location_key", "date"])
+
+
+# -- resolution and history --------------------------------------------------------
+
+def last_load_wins_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Current epidemiology value per key over both editions: the last delivered row wins."""
+    rows = read_table(spark, folder, "epidemiology")
+    state = current_state(rows, EPIDEMIOLOGY, editions=("full", "latest"))
+    return state.select("date", "location_key", F.col("last_file_id").alias("file_id"), *EPIDEMIOLOGY.measure_names)
+
+
+def correction_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every epidemiology measure value a later delivery changed, with old and new values."""
+    return reports.value_changes(read_table(spark, folder, "epidemiology"), "epidemiology", "bigint")
+
+
+def dimension_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dimension value a later delivery changed for a location."""
+    frames = []
+    for feed in DIMENSION_FEEDS:
+        ch = reports.value_changes(read_table(spark, folder, feed), feed, "double")
+        frames.append(ch.select(F.lit(feed).alias("feed"), "location_key", "file_id", "column_name", "old_value", "new_value"))
+    return frames[0].unionByName(frames[1])
+
+
+def change_data_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Change feed of the latest epidemiology files applied onto the full-edition bronze table.
+
+    Each applied (file, key) is an insert (key new), an update (some measure
+    differs from the key's value just before) or unchanged.
+    """
+    rows = read_table(spark, folder, "epidemiology")
+    keys, measures = EPIDEMIOLOGY.key_names, EPIDEMIOLOGY.measure_names
+    start = bronze_state(rows, EPIDEMIOLOGY, with_refresh=False).select(
+        *keys, *measures, F.lit(None).cast("bigint").alias("file_id"), F.lit(0).alias("_phase"),
+        F.lit(None).cast("timestamp").alias("delivered_at"),
+    )
+    latest, _ = settle_files(normalized(rows.where(F.col("edition") == "latest"), EPIDEMIOLOGY), keys, measures)
+    applied = latest.select(*keys, *measures, "file_id", F.lit(1).alias("_phase"), "delivered_at")
+    w = Window.partitionBy(*keys).orderBy("_phase", "delivered_at", "file_id")
+    seq = start.unionByName(applied).select(
+        *keys, "file_id", "_phase",
+        F.lag(F.struct(*measures)).over(w).alias("_prev"),
+        F.struct(*measures).alias("_cur"),
+    ).where(F.col("_phase") == 1)
+    change = F.when(F.col("_prev").isNull(), "insert").when(
+        F.col("_prev").eqNullSafe(F.col("_cur")), "unchanged"
+    ).otherwise("update")
+    return seq.select("file_id", *keys, change.alias("change"))
+
+
+# -- upsert variants ------------------------------------------------------------------
+
+def _upsert_inputs(spark, folder, feed):
+    rows = read_table(spark, folder, feed)
+    spec = FEEDS[feed]
+    return bronze_state(rows, spec, with_refresh=False), newest_per_key(rows, spec), spec
+
+
+def upsert_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest latest epidemiology rows upserted into the bronze table, persisted by touched date partitions."""
+    ws = Workspace.fresh(spark, "upsert_fact")
+    wh = ws.warehouse
+    rows = read_table(spark, folder, "epidemiology")
+    spec = EPIDEMIOLOGY
+    load_bronze(wh, rows, spec, write_quarantine=False)
+    staged = wh.merge(
+        bronze_table_name("epidemiology"), newest_per_key(rows, spec), spec.key_names,
+        update=spec.measure_names, insert=spec.column_names, partition_by=spec.partition_by,
+        columns=spec.column_names,
+    )
+    staged.cleanup()
+    return wh.read(bronze_table_name("epidemiology"), spec.column_names)
+
+
+def upsert_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest demographics rows upserted by location_key alone, values overwritten in place."""
+    target, source, spec = _upsert_inputs(spark, folder, "demographics")
+    return upsert(target, source, spec.key_names, update=spec.measure_names, insert=spec.column_names)
+
 
+def upsert_insert_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest latest mobility rows: explicit update list, insert-all for new keys."""
+    target, source, spec = _upsert_inputs(spark, folder, "mobility")
+    return upsert(target, source, spec.key_names, update=spec.measure_names, insert=None)
 
-def _silver_columns():
-    from .feeds import SILVER
 
-    return SILVER.column_names
+def upsert_update_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest latest hospitalization rows: whole-row replacement, insert-all."""
+    target, source, spec = _upsert_inputs(spark, folder, "hospitalizations")
+    return upsert(target, source, spec.key_names, update=None, insert=None)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]
+def upsert_partial(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest latest vaccination rows: keys and the six all-vaccine measures updated and inserted."""
+    target, source, spec = _upsert_inputs(spark, folder, "vaccinations")
+    listed = spec.updated
+    return upsert(target, source, spec.key_names, update=listed, insert=spec.key_names + listed)
+
+
+def upsert_key_attribute(spark: SparkSession, folder: str) -> DataFrame:
+    """Demographics upsert matching location_key and population together."""
+    target, source, spec = _upsert_inputs(spark, folder, "demographics")
+    return upsert(target, source, ["location_key", "population"], update=spec.measure_names, insert=None)
+
+
+def upsert_null_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest epidemiology rows with a NULL key part, upserted twice: inserted both times."""
+    rows = read_table(spark, folder, "epidemiology")
+    spec = EPIDEMIOLOGY
+    target = bronze_state(rows, spec, with_refresh=False)
+    source = rows.where(
+        (F.col("edition") == "latest") & (F.col("date").isNull() | F.col("location_key").isNull())
+    ).select(*spec.column_names)
+    once = upsert(target, source, spec.key_names, update=spec.measure_names, insert=None)
+    return upsert(once, source, spec.key_names, update=spec.measure_names, insert=None)
+
+
+def upsert_ambiguous_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Target keys that two or more latest epidemiology rows would update."""
+    rows = read_table(spark, folder, "epidemiology")
+    target = bronze_state(rows, EPIDEMIOLOGY, with_refresh=False)
+    source = rows.where(F.col("edition") == "latest")
+    return ambiguous_matches(target, source, EPIDEMIOLOGY.key_names)
+
+
+def merge_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept, updated and inserted rows of the epidemiology fact upsert."""
+    target, source, spec = _upsert_inputs(spark, folder, "epidemiology")
+    merged = upsert(target, source, spec.key_names, update=spec.measure_names, insert=None, action_col="_action")
+    return outcome_counts(merged, "_action")
+
+
+def assignment_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest vaccination rows mapped onto the refresh insert list; other measures NULL."""
+    rows = read_table(spark, folder, "vaccinations").where(F.col("edition") == "latest")
+    listed = set(VACCINATIONS.key_names + VACCINATIONS.inserted_on_refresh)
+    return rows.select(
+        *[F.col(c) if c in listed else F.lit(None).cast(VACCINATIONS.type_of(c)).alias(c) for c in VACCINATIONS.column_names]
+    )
+
+
+def null_key_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest epidemiology rows flagged by whether a full-edition row has an equal key (plain equality)."""
+    rows = read_table(spark, folder, "epidemiology")
+    left = rows.where(F.col("edition") == "latest").select("file_id", "date", "location_key")
+    right = rows.where(F.col("edition") == "full").select("date", "location_key").distinct().withColumn("_m", F.lit(True))
+    j = left.join(right, ["date", "location_key"], "left")
+    return j.select("file_id", "date", "location_key", F.col("_m").isNotNull().alias("matched"))
+
+
+def date_cutoff(spark: SparkSession, folder: str, since: str = "2022-09-20") -> DataFrame:
+    """Epidemiology rows dated on or after a cutoff, for an incremental load."""
+    rows = read_table(spark, folder, "epidemiology")
+    return rows.where(F.col("date") >= F.lit(since).cast("date"))
+
+
+def conform_to_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Mobility rows conformed to the declared contract: NULL-key rows out, NaN as NULL."""
+    kept, _ = conform(read_table(spark, folder, "mobility"), MOBILITY, leading=["file_id", "edition", "delivered_at"])
+    return kept
+
+
+# -- reports over delivered rows ------------------------------------------------------
+
+def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per feed table, as logged after ingest."""
+    return reports.row_counts(read_feeds(spark, folder))
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per measure column of every bronze table after the latest refresh."""
+    return reports.null_profile(_states(spark, folder, ALL_FEEDS))
+
+
+def location_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each location's date coverage per daily feed, after the latest refresh."""
+    return reports.location_coverage(_states(spark, folder))
+
+
+def series_date_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of missing dates inside each location's epidemiology series."""
+    return reports.series_date_gaps(_states(spark, folder, ["epidemiology"])["epidemiology"])
+
+
+def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per daily feed and location: newest date held and when it was last delivered."""
+    return reports.feed_freshness(read_feeds(spark, folder, DAILY_FEEDS))
+
+
+def approx_distinct_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct locations per daily feed and date."""
+    return reports.approx_distinct_locations(read_feeds(spark, folder, DAILY_FEEDS))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily-feed rows delivered more than a week after their date."""
+    return reports.late_arrivals(read_feeds(spark, folder, DAILY_FEEDS))
+
+
+def location_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Location keys with surrounding spaces, lower case or more than ten characters."""
+    return reports.location_key_check(read_feeds(spark, folder))
+
+
+def duplicate_delivery_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows delivered more than once, whole, within one file."""
+    return reports.duplicate_delivery_rows(read_feeds(spark, folder))
+
+
+def column_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Contract violations per feed, file and rule."""
+    return reports.column_contract(read_feeds(spark, folder))
+
+
+def bad_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows of all six feeds with the reason, written to a quarantine table and read back."""
+    ws = Workspace.fresh(spark, "quarantine")
+    wh = ws.warehouse
+    rows = read_feeds(spark, folder)
+    frames = [quarantine_rows(df, FEEDS[f]) for f, df in rows.items()]
+    q = frames[0]
+    for f in frames[1:]:
+        q = q.unionByName(f)
+    wh.overwrite(q, "quarantine")
+    return wh.read("quarantine", ["feed", "file_id", "date", "location_key", "reason"])
+
+
+# -- raw files ----------------------------------------------------------------------------
+
+def _raw_lines(spark, folder, feed=None):
+    files = read_table(spark, folder, "feed_files").where(F.col("stage") == "raw")
+    if feed:
+        files = files.where(F.col("feed") == feed)
+    lines = read_table(spark, folder, "feed_lines")
+    return lines.join(files.select("file_id"), "file_id", "left_semi"), files
+
+
+def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw epidemiology CSV files parsed by header name into typed rows with a validity flag."""
+    lines, _ = _raw_lines(spark, folder, "epidemiology")
+    return csv_lines.parse_lines(lines, EPIDEMIOLOGY)
+
+
+def snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """All raw files of the six feeds parsed in one job; one summary row per file."""
+    lines, files = _raw_lines(spark, folder)
+    frames = []
+    for feed in ALL_FEEDS:
+        fl = lines.join(files.where(F.col("feed") == feed).select("file_id"), "file_id", "left_semi")
+        parsed = csv_lines.parse_lines(fl, FEEDS[feed])
+        frames.append(parsed.groupBy("file_id").agg(
+            F.count(F.lit(1)).alias("data_lines"), F.count_if("valid").alias("valid_rows")
+        ))
+    per_file = frames[0]
+    for f in frames[1:]:
+        per_file = per_file.unionByName(f)
+    out = files.select("file_id", "feed").join(per_file, "file_id", "left")
+    return out.select(
+        "file_id", "feed",
+        F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
+        F.coalesce("valid_rows", F.lit(0)).alias("valid_rows"),
+    )
+
+
+def csv_infer_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Column types of every raw file inferred from its cells."""
+    lines, _ = _raw_lines(spark, folder)
+    return csv_lines.infer_types(lines)
+
+
+def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw file's header compared with its feed's declared columns."""
+    lines, files = _raw_lines(spark, folder)
+    declared = {f: FEEDS[f].column_names for f in ALL_FEEDS}
+    return csv_lines.header_drift(lines, files, declared)
+
+
+def header_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw epidemiology rows kept to the columns of the first raw delivery's header, in its order."""
+    lines, files = _raw_lines(spark, folder, "epidemiology")
+    first = files.orderBy("delivered_at", "file_id").select("file_id").limit(1)
+    header = lines.join(first, "file_id", "left_semi").where(F.col("line_no") == 1).select("line").first()
+    parsed = csv_lines.parse_lines(lines, EPIDEMIOLOGY)
+    return csv_lines.select_like_header(parsed, header[0]) if header else parsed
+
+
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files delivered again under an earlier file's name, and whether the content is identical."""
+    files = read_table(spark, folder, "feed_files")
+    lines = read_table(spark, folder, "feed_lines").select("file_id", "line_no", "line").distinct()
+    w = Window.partitionBy("file_name").orderBy("delivered_at", "file_id")
+    ranked = files.select("file_id", "file_name", F.first("file_id").over(w).alias("first_file_id"),
+                          F.row_number().over(w).alias("_rn"))
+    later = ranked.where(F.col("_rn") > 1).select("file_id", "file_name", "first_file_id")
+    sizes = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
+    a = lines.alias("a")
+    b = lines.alias("b")
+    pairs = later.select("file_id", "first_file_id")
+    common = (
+        pairs.join(a, pairs.file_id == F.col("a.file_id"))
+        .join(b, (pairs.first_file_id == F.col("b.file_id")) & (F.col("a.line_no") == F.col("b.line_no"))
+              & (F.col("a.line") == F.col("b.line")))
+        .groupBy(pairs.file_id).agg(F.count(F.lit(1)).alias("common"))
+    )
+    s1 = sizes.select(F.col("file_id"), F.col("n").alias("n_file"))
+    s0 = sizes.select(F.col("file_id").alias("first_file_id"), F.col("n").alias("n_first"))
+    j = later.join(s1, "file_id", "left").join(s0, "first_file_id", "left").join(common, "file_id", "left")
+    same = (F.col("n_file").isNotNull() & F.col("n_first").isNotNull() & (F.col("n_file") == F.col("n_first"))
+            & (F.coalesce("common", F.lit(0)) == F.col("n_file")))
+    return j.select("file_id", "file_name", "first_file_id", same.alias("same_content"))

@@ -45,6 +45,48 @@ def session_conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
+LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
+
+def _is_local(spark: SparkSession) -> bool:
+    sc = getattr(spark, "sparkContext", None)
+    return sc is not None and sc.master.startswith("local")
+
+
+@contextmanager
+def driver_listing(spark: SparkSession):
+    """In local mode, list table directories on the driver.
+
+    A date-partitioned table has one directory per day; by default Spark
+    lists more than 32 directories with a distributed job, which pays off on
+    a cluster reading object storage but only adds a job per scan in local
+    mode.  On a cluster the session's setting is left alone.
+    """
+    if _is_local(spark):
+        with session_conf(spark, LISTING_THRESHOLD, "1000000"):
+            yield
+    else:
+        yield
+
+
+@contextmanager
+def partitioned_write(spark: SparkSession):
+    """Settings for writing a table with many partition directories.
+
+    Writes are rebalanced on the partition columns; on a cluster adaptive
+    execution sizes those tasks (splitting a hot day, merging small ones).
+    In local mode the data is so small that it would merge everything into
+    one task writing every directory in turn, so merging is switched off
+    there and the session's shuffle partitions write in parallel.
+    """
+    with driver_listing(spark):
+        if _is_local(spark):
+            with session_conf(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+                yield
+        else:
+            yield
+
+
 def storage_order(columns: Sequence[str], partition_by: Sequence[str]) -> list[str]:
     """Column order of a partitioned table on disk: partition columns last."""
     return [c for c in columns if c not in partition_by] + list(partition_by)
@@ -98,14 +140,33 @@ class Warehouse:
 
     def is_empty(self, table: str) -> bool:
         """True when the table is missing or holds no row."""
-        return (not self.exists(table)) or self.spark.table(self.name(table)).isEmpty()
+        if not self.exists(table):
+            return True
+        with driver_listing(self.spark):
+            return self.spark.table(self.name(table)).isEmpty()
 
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
     # -- reads ---------------------------------------------------------------
     def read(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
-        """Read a table by catalog name, columns in the given (declared) order."""
+        """Read a table, columns in the given (declared) order.
+
+        A partitioned table is opened at its catalog location with its
+        catalog schema, so its files are listed once, here, rather than at
+        every action on the result.
+        """
+        cat = self.spark.table(self.name(table))
+        parts = [c.name for c in self.columns(table) if c.isPartition]
+        if parts:
+            with driver_listing(self.spark):
+                df = self.spark.read.schema(cat.schema).parquet(self.location(table))
+        else:
+            df = cat
+        return df.select(*columns) if columns else df
+
+    def read_by_name(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """Read a table through the catalog by its name."""
         df = self.spark.table(self.name(table))
         return df.select(*columns) if columns else df
 
@@ -117,7 +178,9 @@ class Warehouse:
         """
         by_name = {f.name: f for f in schema.fields}
         stored = T.StructType([by_name[c] for c in storage_order([f.name for f in schema.fields], partition_by)])
-        return self.spark.read.schema(stored).parquet(path).select(*[f.name for f in schema.fields])
+        with driver_listing(self.spark):
+            df = self.spark.read.schema(stored).parquet(path)
+        return df.select(*[f.name for f in schema.fields])
 
     # -- writes --------------------------------------------------------------
     def overwrite(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
@@ -141,7 +204,8 @@ class Warehouse:
         writer = out.write.mode("overwrite").format("parquet").option("path", path)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.name(table))
+        with partitioned_write(self.spark):
+            writer.saveAsTable(self.name(table))
 
     def append(self, df: DataFrame, table: str) -> None:
         self.ensure_database()
@@ -161,8 +225,10 @@ class Warehouse:
         lets a table be rewritten from rows that were computed from it.
         """
         path = self.staging_path(label)
-        df.write.parquet(path)
-        return path, self.spark.read.schema(df.schema).parquet(path)
+        with driver_listing(self.spark):
+            df.write.parquet(path)
+            staged = self.spark.read.schema(df.schema).parquet(path)
+        return path, staged
 
     def remove_staged(self, path: str) -> None:
         """Delete a staging directory this warehouse created."""
@@ -186,7 +252,7 @@ class Warehouse:
         if partition_by:
             out = out.hint("rebalance", *partition_by)
         mode = "dynamic" if dynamic else "static"
-        with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", mode):
+        with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", mode), partitioned_write(self.spark):
             out.write.insertInto(self.name(table), overwrite=True)
 
     def touched_partitions(self, source: DataFrame, partition_by: Sequence[str]):
@@ -196,7 +262,8 @@ class Warehouse:
         cap, not by the data size), so the target read can be pruned to those
         partitions in the file scan.
         """
-        values = source.select(*partition_by).distinct().limit(PARTITION_LIST_CAP + 1).collect()
+        with driver_listing(self.spark):
+            values = source.select(*partition_by).distinct().limit(PARTITION_LIST_CAP + 1).collect()
         if len(values) > PARTITION_LIST_CAP:
             return None
         return [tuple(r) for r in values]
@@ -270,10 +337,14 @@ class StagedMerge:
             )
         else:
             upd = F.count_if(a == "updated")
-        row = self.rows.agg(
+        with driver_listing(self.warehouse.spark):
+            row = self._count_row(a, upd)
+        return {"inserted": row["inserted"], "updated": int(row["updated"] or 0), "kept": row["kept"]}
+
+    def _count_row(self, a, upd):
+        return self.rows.agg(
             F.count_if(a == "inserted").alias("inserted"), upd.alias("updated"), F.count_if(a == "kept").alias("kept")
         ).first()
-        return {"inserted": row["inserted"], "updated": int(row["updated"] or 0), "kept": row["kept"]}
 
     def cleanup(self) -> None:
         self.warehouse.remove_staged(self.path)
