@@ -127,6 +127,24 @@ class RefreshOutcome:
     rows_inserted: int
     rows_quarantined: int
     rows_after: int
+    touched_path: str | None = None
+
+
+def load_or_merge(warehouse: Warehouse, df: DataFrame, table: str, spec: TableSpec, *,
+                  update=None, insert=None) -> str:
+    """Overwrite a missing or empty table with ``df``, else upsert ``df`` into it by key.
+
+    Returns ``'overwrite'`` or ``'merge'``.
+    """
+    if warehouse.is_empty(table):
+        warehouse.overwrite(df.select(*spec.column_names), table, spec.partition_by)
+        return "overwrite"
+    staged = warehouse.merge(
+        table, df, spec.key_names, update=update if update is not None else spec.updated, insert=insert,
+        partition_by=spec.partition_by, columns=spec.column_names,
+    )
+    staged.cleanup()
+    return "merge"
 
 
 def stage_refresh(
@@ -176,12 +194,15 @@ def refresh_latest(
     *,
     together: bool = True,
     job_prefix: str = "refresh_",
+    keep_touched: bool = False,
 ) -> list[RefreshOutcome]:
     """Apply every latest-edition file of each feed to its bronze table.
 
     With ``together`` all feeds are computed and staged before any table is
     published, so a failure in one feed leaves every table as it was, and the
-    tables change together at the end.  Appends one audit row per feed.
+    tables change together at the end.  Appends one audit row per feed.  With
+    ``keep_touched`` the keys each feed inserted or updated are written next
+    to the staged data (``touched_path``) for incremental downstream builds.
     """
     staged: list[tuple[str, StagedMerge, dict]] = []
     outcomes = []
@@ -194,6 +215,13 @@ def refresh_latest(
                 sm.publish()
                 sm.cleanup()
         staged.append((feed, sm, counts))
+    touched = {}
+    if keep_touched:
+        for feed, sm, _ in staged:
+            keys = specs[feed].key_names
+            path = warehouse.staging_path(f"touched_{feed}").replace("/_staging/", "/_touched/")
+            sm.rows.where(F.col("_action") != "kept").select(*keys).write.parquet(path)
+            touched[feed] = path
     if together:
         for _, sm, _ in staged:
             sm.publish()
@@ -201,5 +229,7 @@ def refresh_latest(
             sm.cleanup()
     for feed, sm, counts in staged:
         after = warehouse.read(bronze_table_name(feed)).count()
-        outcomes.append(RefreshOutcome(feed, counts["updated"], counts["inserted"], counts["quarantined"], after))
+        outcomes.append(
+            RefreshOutcome(feed, counts["updated"], counts["inserted"], counts["quarantined"], after, touched.get(feed))
+        )
     return outcomes

@@ -17,7 +17,8 @@ from .operators.contract import conform
 from .operators.resolve import bronze_state, current_state, newest_per_key, normalized, settle_files
 from .operators.upsert import ambiguous_matches, outcome_counts, upsert
 from .plans import reports
-from .plans.bronze import load_bronze, quarantine_rows, refresh_latest
+from .plans.audit import audit_log
+from .plans.bronze import load_bronze, load_or_merge, quarantine_rows, refresh_latest
 from .plans.silver import SILVER_TABLE, build_silver, match_counts, silver_join
 from .plans.workspace import Workspace
 from .sources import csv_lines
@@ -447,3 +448,199 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     same = (F.col("n_file").isNotNull() & F.col("n_first").isNotNull() & (F.col("n_file") == F.col("n_first"))
             & (F.coalesce("common", F.lit(0)) == F.col("n_file")))
     return j.select("file_id", "file_name", "first_file_id", same.alias("same_content"))
+
+
+# -- tables, loads and the layered run ----------------------------------------------------
+
+def scan_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """The bronze mobility table read back through the catalog by name, declared column order."""
+    wh = Workspace.fresh(spark, "scan_name").warehouse
+    load_bronze(wh, read_table(spark, folder, "mobility"), MOBILITY, write_quarantine=False)
+    return wh.read_by_name(bronze_table_name("mobility"), MOBILITY.column_names)
+
+
+def scan_by_path(spark: SparkSession, folder: str) -> DataFrame:
+    """The bronze epidemiology table opened by its directory with the declared schema."""
+    wh = Workspace.fresh(spark, "scan_path").warehouse
+    load_bronze(wh, read_table(spark, folder, "epidemiology"), EPIDEMIOLOGY, write_quarantine=False)
+    table = bronze_table_name("epidemiology")
+    return wh.read_path(wh.location(table), EPIDEMIOLOGY.schema(), EPIDEMIOLOGY.partition_by)
+
+
+def declare_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The bronze mobility table declared (twice, idempotently); its declared columns.
+
+    The feed's rows are read only to check that declaring again keeps a
+    loaded table's rows.
+    """
+    wh = Workspace.fresh(spark, "declare").warehouse
+    table = bronze_table_name("mobility")
+    wh.declare(table, MOBILITY.schema(), MOBILITY.partition_by)
+    load_bronze(wh, read_table(spark, folder, "mobility"), MOBILITY, write_quarantine=False)
+    before = wh.read(table).count()
+    wh.declare(table, MOBILITY.schema(), MOBILITY.partition_by)
+    if wh.read(table).count() != before:
+        raise RuntimeError("declaring an existing table changed its rows")
+    catalog = {c.name: c for c in wh.columns(table)}
+    rows = [
+        (i + 1, name, catalog[name].dataType, bool(catalog[name].isPartition))
+        for i, name in enumerate(MOBILITY.column_names)
+    ]
+    return spark.createDataFrame(rows, "position int, column_name string, data_type string, is_partition boolean")
+
+
+def overwrite_managed(spark: SparkSession, folder: str) -> DataFrame:
+    """A managed date-partitioned table overwritten with new rows and a new schema."""
+    wh = Workspace.fresh(spark, "overwrite").warehouse
+    rows = read_table(spark, folder, "epidemiology")
+    table = bronze_table_name("epidemiology")
+    load_bronze(wh, rows, EPIDEMIOLOGY, write_quarantine=False)
+    cols = ["file_id", "date", "location_key", *EPIDEMIOLOGY.measure_names]
+    second = rows.where(
+        (F.col("edition") == "latest") & F.col("date").isNotNull() & F.col("location_key").isNotNull()
+    ).select(*cols)
+    wh.overwrite(second, table, ["date"])
+    return wh.read(table, cols)
+
+
+def load_or_merge_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """Mobility loaded into a declared empty table (overwrite), then the newest latest rows upserted."""
+    wh = Workspace.fresh(spark, "load_or_merge").warehouse
+    table = bronze_table_name("mobility")
+    rows = read_table(spark, folder, "mobility")
+    wh.declare(table, MOBILITY.schema(), MOBILITY.partition_by)
+    first = bronze_state(rows, MOBILITY, with_refresh=False)
+    load_or_merge(wh, first, table, MOBILITY)
+    load_or_merge(wh, newest_per_key(rows, MOBILITY), table, MOBILITY, update=MOBILITY.measure_names)
+    return wh.read(table, MOBILITY.column_names)
+
+
+def load_or_merge_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver created from the full-edition states, then the refreshed join upserted into it."""
+    wh = Workspace.fresh(spark, "silver_merge").warehouse
+    build_silver(wh, _states(spark, folder, with_refresh=False))
+    build_silver(wh, _states(spark, folder))
+    return wh.read(SILVER_TABLE, SILVER.column_names)
+
+
+def export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze epidemiology exported in each save mode and read back.
+
+    The default mode must refuse a second export, append must double the
+    rows and overwrite restore one copy; the target read back at the end
+    equals the first export.
+    """
+    ws = Workspace.fresh(spark, "roundtrip")
+    wh = ws.warehouse
+    load_bronze(wh, read_table(spark, folder, "epidemiology"), EPIDEMIOLOGY, write_quarantine=False)
+    rows = wh.read(bronze_table_name("epidemiology"), EPIDEMIOLOGY.column_names)
+    target = ws.path("export", "epidemiology")
+    first = export(rows, target).count()
+    try:
+        export(rows, target, read_back=False)
+    except Exception:
+        pass
+    else:
+        raise RuntimeError("default-mode export overwrote an existing target")
+    if export(rows, target, mode="append").count() != 2 * first:
+        raise RuntimeError("append did not add every row")
+    back = export(rows, target, mode="overwrite")
+    if back.count() != first:
+        raise RuntimeError("overwrite did not restore one copy")
+    return back
+
+
+def table_is_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """Six bronze tables declared, two loaded; whether each holds a row."""
+    wh = Workspace.fresh(spark, "empty").warehouse
+    for feed in ALL_FEEDS:
+        spec = FEEDS[feed]
+        wh.declare(bronze_table_name(feed), spec.schema(), spec.partition_by)
+    for feed in ("epidemiology", "mobility"):
+        load_bronze(wh, read_table(spark, folder, feed), FEEDS[feed], write_quarantine=False)
+    out = [(bronze_table_name(f), wh.is_empty(bronze_table_name(f))) for f in ALL_FEEDS]
+    return spark.createDataFrame(out, "table_name string, is_empty boolean")
+
+
+def incremental_partition_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The epidemiology fact upsert persisted by rewriting only touched date partitions.
+
+    One row per date partition of the result with its row count and whether
+    the source touched it.
+    """
+    wh = Workspace.fresh(spark, "partition_merge").warehouse
+    rows = read_table(spark, folder, "epidemiology")
+    spec = EPIDEMIOLOGY
+    table = bronze_table_name("epidemiology")
+    load_bronze(wh, rows, spec, write_quarantine=False)
+    source = newest_per_key(rows, spec)
+    staged = wh.merge(table, source, spec.key_names, update=spec.measure_names, insert=None,
+                      partition_by=spec.partition_by, columns=spec.column_names)
+    staged.cleanup()
+    touched = source.select("date").distinct().withColumn("touched", F.lit(True))
+    per_date = wh.read(table).groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
+    return per_date.join(touched, "date", "left").select(
+        "date", "rows", F.coalesce("touched", F.lit(False)).alias("touched")
+    )
+
+
+def backfill_by_date_ranges(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
+    """The full epidemiology edition loaded in consecutive date ranges, one upsert each, resumable."""
+    from .plans.backfill import backfill
+
+    wh = Workspace.fresh(spark, "backfill").warehouse
+    backfill(wh, read_table(spark, folder, "epidemiology"), EPIDEMIOLOGY, days=days)
+    return wh.read(bronze_table_name("epidemiology"), EPIDEMIOLOGY.column_names)
+
+
+def _layered(spark, folder, wh, ws):
+    rows = read_feeds(spark, folder)
+    for feed in ALL_FEEDS:
+        load_bronze(wh, rows[feed], FEEDS[feed])
+    refresh_latest(wh, rows, FEEDS)
+    tables = {f: wh.read(bronze_table_name(f), FEEDS[f].column_names) for f in DAILY_FEEDS}
+    result = build_silver(wh, tables)
+    return result
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit rows of the six bronze loads, the six refresh jobs and the silver build."""
+    ws = Workspace.fresh(spark, "audit")
+    wh = ws.warehouse
+    _layered(spark, folder, wh, ws)
+    return audit_log(wh)
+
+
+def layered_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze loads, latest refresh, silver build and export in order; table sizes."""
+    from .plans.layered import run_layered
+
+    ws = Workspace.fresh(spark, "layered")
+    return run_layered(ws, read_feeds(spark, folder), export_target=ws.path("export", "silver_aggregated"))
+
+
+def refresh_atomic_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """The six refreshes staged first and published together; rows per table afterwards."""
+    wh = Workspace.fresh(spark, "atomic").warehouse
+    rows = read_feeds(spark, folder)
+    for feed in ALL_FEEDS:
+        load_bronze(wh, rows[feed], FEEDS[feed], write_quarantine=False)
+    outcomes = refresh_latest(wh, rows, FEEDS, together=True)
+    return spark.createDataFrame([(o.feed, o.rows_after) for o in outcomes], "feed string, rows_after bigint")
+
+
+def silver_incremental_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver refreshed only for the keys the latest refresh inserted or updated."""
+    from .plans.silver import incremental_silver
+
+    wh = Workspace.fresh(spark, "silver_incr").warehouse
+    rows = read_feeds(spark, folder, DAILY_FEEDS)
+    for feed in DAILY_FEEDS:
+        load_bronze(wh, rows[feed], FEEDS[feed], write_quarantine=False)
+    tables = {f: wh.read(bronze_table_name(f), FEEDS[f].column_names) for f in DAILY_FEEDS}
+    build_silver(wh, tables)
+    outcomes = refresh_latest(wh, rows, FEEDS, keep_touched=True)
+    touched = {o.feed: spark.read.parquet(o.touched_path) for o in outcomes}
+    tables = {f: wh.read(bronze_table_name(f), FEEDS[f].column_names) for f in DAILY_FEEDS}
+    incremental_silver(wh, tables, touched)
+    return wh.read(SILVER_TABLE, SILVER.column_names)
