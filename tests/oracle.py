@@ -1,5 +1,6 @@
 """Compare a Spark result with DuckDB SQL over the same Parquet tables."""
 
+import datetime
 import math
 import os
 
@@ -27,8 +28,8 @@ def _norm(v):
         if math.isnan(v):
             return ("nan",)
         return round(v, 6)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None) - (v.utcoffset() or 0) if False else v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
