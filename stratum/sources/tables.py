@@ -293,13 +293,19 @@ class Warehouse:
         elif columns:
             target = target.select(*columns)
         prune = bool(partition_by) and set(partition_by) <= set(on)
+        extra = []
+        if prune:
+            # The source is needed twice (its partition values, then the
+            # join); stage it once rather than computing it twice.
+            src_path, source = self.stage(source, f"{table}_source")
+            extra.append(src_path)
         values = self.touched_partitions(source, partition_by) if prune else None
         dynamic = prune and values is not None
         if dynamic:
             target = target.where(_partition_filter(partition_by, values))
         merged = upsert(target, source, on, update, insert, action_col="_action", carry=carry)
         path, staged = self.stage(merged, table)
-        return StagedMerge(self, table, path, staged, tuple(partition_by), dynamic)
+        return StagedMerge(self, table, path, staged, tuple(partition_by), dynamic, extra)
 
     def merge(self, table: str, source: DataFrame, on: Sequence[str], update: Assignment = None,
               insert: Assignment = None, partition_by: Sequence[str] = (), **kw) -> "StagedMerge":
@@ -313,13 +319,14 @@ class StagedMerge:
     """Merged rows waiting in a staging directory to replace a table's data."""
 
     def __init__(self, warehouse: Warehouse, table: str, path: str, rows: DataFrame,
-                 partition_by: tuple[str, ...], dynamic: bool):
+                 partition_by: tuple[str, ...], dynamic: bool, extra_paths: list[str] | None = None):
         self.warehouse = warehouse
         self.table = table
         self.path = path
         self.rows = rows
         self.partition_by = partition_by
         self.dynamic = dynamic
+        self.extra_paths = extra_paths or []
 
     def publish(self) -> None:
         self.warehouse.publish(self.rows, self.table, self.partition_by, dynamic=self.dynamic)
@@ -347,7 +354,8 @@ class StagedMerge:
         ).first()
 
     def cleanup(self) -> None:
-        self.warehouse.remove_staged(self.path)
+        for p in [self.path, *self.extra_paths]:
+            self.warehouse.remove_staged(p)
 
 
 def _partition_filter(partition_by: Sequence[str], values: list[tuple]):
