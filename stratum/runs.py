@@ -105,7 +105,7 @@ def silver_export(spark: SparkSession, folder: str) -> DataFrame:
     was; that refusal is checked before the target is returned.
     """
     ws = Workspace.fresh(spark, "export")
-    _, result = ws.warehouse.stage(silver_join(_states(spark, folder)), "silver_join")
+    result = silver_join(_states(spark, folder))
     target = ws.path("export", "silver_aggregated")
     back = export(result, target)
     try:
