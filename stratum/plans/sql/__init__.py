@@ -9,10 +9,27 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Jobs whose result must equal another job's result: they reach the same
+# table by another route (export, resume, incremental build, read by path).
+SAME_RESULT = {
+    "silver_export": "silver_wide",
+    "silver_incremental_build": "silver_wide",
+    "load_or_merge_missing": "silver_wide",
+    "overwrite_external": "silver_wide",
+    "bronze_full_reload": "bronze_epidemiology",
+    "scan_by_path": "bronze_epidemiology",
+    "export_roundtrip": "bronze_epidemiology",
+    "backfill_by_date_ranges": "bronze_epidemiology",
+    "scan_by_name": "bronze_mobility",
+}
+
+
 def reference_sql() -> dict[str, str]:
     """Map job name to its SQL text."""
     out = {}
     for f in resources.files(__name__).iterdir():
         if f.name.endswith(".sql"):
             out[f.name[: -len(".sql")]] = f.read_text()
+    for job, same in SAME_RESULT.items():
+        out[job] = out[same]
     return out
