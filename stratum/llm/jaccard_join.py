@@ -5,7 +5,11 @@ similar sets share a shingle among the first few of each: these prefixes make up
 index list keeps the position of its shingle in each set; sets in which it comes too late to leave
 enough common shingles for any size in the list are skipped.
 
-Within a list, sets are not compared with each other but with one leader. What a set and the
+Short lists yield their pairs. Each set has a bitmap with the parity of its shingles in every place;
+two bitmaps differ in no more places than the sets do, which rules most chance pairs out before
+any set is sent to another.
+
+Within a long list, sets are not compared with each other but with one leader. What a set and the
 leader don't share (its difference) tells the rest: two sets differ by what their differences
 don't share. So a set's links follow from its leader's. Sets that are linked to the leader are
 connected already; the others look for partners in an index over the differences, which are
@@ -29,6 +33,8 @@ COUNTERS = 1 << 22
 SEGMENT = 1 << 18
 TEXT_CHARS = 1 << 22
 MEMBERS = 2000
+SHORT_LIST = 8
+PARITY_BITS = 1024
 
 
 def _in_parts(texts: list[str]):
@@ -83,38 +89,52 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _prefixes(docs: DataFrame, text: str, words: int, percent: int, classes: np.ndarray) -> DataFrame:
-    """Each document's number of shingles, a digest of its set and the set's rarest shingles."""
+    """Each document's number of shingles, a digest of its set, the set's rarest shingles and its parity bitmap."""
     kept = docs.sparkSession.sparkContext.broadcast(classes)
 
     def start():
         order = kept.value.astype(np.uint64) << np.uint64(56)
 
         def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-            sizes, digests, prefixes = [], [], []
+            sizes, digests, prefixes, parities = [], [], [], []
             for part in _in_parts(texts_of(batch, text)):
                 for found in shingle_sets(part, words):
                     n = len(found)
                     sizes.append(n)
                     digests.append(np.array([mix(found).sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(~found))], np.uint64).tobytes())
+                    parity = np.bincount((found & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+                    parities.append(np.packbits(parity.astype(np.uint8)).view(np.uint64))
                     first = n - (percent * n + 99) // 100 + 1 if n else 0
                     ranked = order[found >> np.uint64(42)] | (found >> np.uint64(8))
                     prefixes.append(np.sort(np.partition(ranked, first - 1)[:first] if n else ranked))
-            return {"n_shingles": pa.array(sizes, pa.int64()), "digest": pa.array(digests, pa.binary()), "prefix": _lists(prefixes)}
+            return {"n_shingles": pa.array(sizes, pa.int64()), "digest": pa.array(digests, pa.binary()), "prefix": _lists(prefixes), "parity": _lists(parities)}
 
         return compute
 
-    return annotate(docs, "n_shingles bigint, digest binary, prefix array<bigint>", start)
+    return annotate(docs, "n_shingles bigint, digest binary, prefix array<bigint>, parity array<bigint>", start)
 
 
-def _stars(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a leader and another set that share an index list in which both can have partners."""
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets to compare: ``leader``, ``owner`` and whether other members of a long list depend on the pair."""
     entries = sets.select("owner", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("position", "shingle"))
     lists = entries.groupBy("shingle").agg(F.min("n").alias("smallest"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
     # Common shingles of a pair are at least percent / (100 + percent) of both sizes together.
     fits = F.expr(f"(n - position) * {100 + percent} >= {percent} * (n + greatest(smallest, n * {percent} / 100))")
-    inside = entries.join(lists, "shingle").where(fits).select("shingle", "owner")
-    leaders = inside.groupBy("shingle").agg(F.min("owner").alias("leader"))
-    return inside.join(leaders, "shingle").where("owner <> leader").select("leader", "owner").distinct()
+    inside = written(entries.join(lists, "shingle").where(fits).select("shingle", "owner", "n", "position", "sets"), "shingle-lists")
+
+    short = inside.where(F.col("sets") <= SHORT_LIST)
+    one, other = (short.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("owner", "n", "position")]) for k in "ab")
+    enough = F.expr(f"least(n_a - position_a, n_b - position_b) * {100 + percent} >= {percent} * (n_a + n_b)")
+    pairs = one.join(other, "shingle").where("owner_a < owner_b").where(enough).select("owner_a", "owner_b", "n_a", "n_b").distinct()
+    bits_a, bits_b = (sets.select(F.col("owner").alias(f"owner_{k}"), F.col("parity").alias(f"parity_{k}")) for k in "ab")
+    unlike = F.expr("aggregate(zip_with(parity_a, parity_b, (x, y) -> bit_count(x ^ y)), 0, (t, x) -> t + x)")
+    pairs = pairs.join(bits_a, "owner_a").join(bits_b, "owner_b").where(unlike * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+
+    long = inside.where(F.col("sets") > SHORT_LIST)
+    leaders = long.groupBy("shingle").agg(F.min("owner").alias("leader"))
+    stars = long.join(leaders, "shingle").where("owner <> leader").select("leader", "owner", F.lit(True).alias("star"))
+    both = stars.unionByName(pairs.select(F.col("owner_a").alias("leader"), F.col("owner_b").alias("owner"), F.lit(False).alias("star")))
+    return both.groupBy("leader", "owner").agg(F.max("star").alias("star"))
 
 
 def _arrays(column: pa.Array) -> list[np.ndarray]:
@@ -123,9 +143,10 @@ def _arrays(column: pa.Array) -> list[np.ndarray]:
 
 
 def _differences(stars: DataFrame, sets: DataFrame) -> DataFrame:
-    """What each set and its leader don't share."""
-    salts = stars.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / MEMBERS).alias("salts"))
-    members = stars.join(salts, "leader").select("leader", "owner", F.pmod(F.xxhash64("owner"), "salts").alias("salt"), F.lit(1).alias("role"))
+    """How many shingles each set and its leader don't share, and which if the leader has other members."""
+    salts = stars.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / MEMBERS).alias("salts"), F.count_if("star").alias("stars"))
+    role = F.when(F.col("star") & (F.col("stars") > 1), 2).otherwise(1)
+    members = stars.join(salts, "leader").select("leader", "owner", F.pmod(F.xxhash64("owner"), "salts").alias("salt"), role.alias("role"))
     heads = salts.select("leader", F.col("leader").alias("owner"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("salts") - 1)).alias("salt"), F.lit(0).alias("role"))
     rows = members.unionByName(heads).join(sets, "owner")
     rows = rows.repartition("leader", "salt").sortWithinPartitions("leader", "salt", "role")
@@ -133,24 +154,27 @@ def _differences(stars: DataFrame, sets: DataFrame) -> DataFrame:
     def compare(batches):
         leader = np.zeros(0, np.int64)
         for batch in batches:
-            roles, found, kept, sizes = batch.column("role").to_numpy(), [], [], []
+            roles, found, kept, sizes, apart = batch.column("role").to_numpy(), [], [], [], []
             for i, own in enumerate(_arrays(batch.column("shingles"))):
                 if roles[i] == 0:
                     leader = own.copy()
                 else:
                     kept.append(i)
                     sizes.append(len(leader))
-                    found.append(np.setxor1d(leader, own, assume_unique=True))
+                    difference = np.setxor1d(leader, own, assume_unique=True)
+                    apart.append(len(difference))
+                    found.append(difference if roles[i] == 2 else difference[:0])
             if kept:
                 told = batch.take(pa.array(kept))
                 sizes_own = [len(x) for x in _arrays(told.column("shingles"))]
-                yield pa.RecordBatch.from_arrays([told.column("leader"), told.column("owner"), pa.array(sizes_own, pa.int64()), pa.array(sizes, pa.int64()), _lists(found)], names=["leader", "owner", "n", "n_leader", "difference"])
+                yield pa.RecordBatch.from_arrays([told.column("leader"), told.column("owner"), pa.array(sizes_own, pa.int64()), pa.array(sizes, pa.int64()), pa.array(apart, pa.int64()), _lists(found)], names=["leader", "owner", "n", "n_leader", "apart", "difference"])
 
-    return map_batches(rows.select("leader", "owner", "role", "shingles"), compare, "leader bigint, owner bigint, n bigint, n_leader bigint, difference array<bigint>")
+    return map_batches(rows.select("leader", "owner", "role", "shingles"), compare, "leader bigint, owner bigint, n bigint, n_leader bigint, apart bigint, difference array<bigint>")
 
 
 def _derived_links(differences: DataFrame, percent: int) -> DataFrame:
     """Links between sets with the same leader, at least one of which is not linked to it."""
+    differences = differences.where("size(difference) > 0")
     outer = differences.where("NOT linked")
     blocks = outer.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / MEMBERS).alias("blocks"))
     split = differences.join(blocks, "leader")
@@ -206,13 +230,13 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     """
     classes = frequency_classes(docs, text, words)
     rows = docs.select(F.col(doc_id).cast("bigint").alias("owner"), F.col(text).alias("text"))
-    sets = written(_prefixes(rows, "text", words, percent, classes).select("owner", "n_shingles", "digest", "prefix"), "shingle-prefixes")
+    sets = written(_prefixes(rows, "text", words, percent, classes).select("owner", "n_shingles", "digest", "prefix", "parity"), "shingle-prefixes")
 
     # One document stands for all with the same set.
     filled = sets.where("n_shingles > 0 AND owner IS NOT NULL")
     equal = filled.groupBy("digest").agg(F.min("owner").alias("first"))
     single = filled.join(equal.select(F.col("first").alias("owner"), F.col("digest").alias("d")), ["owner"], "inner").where("digest = d").drop("d")
-    stars = written(_stars(single, percent), "similar-stars")
+    stars = written(_candidates(single, percent), "similar-stars")
 
     needed = stars.select("owner").union(stars.select("leader")).distinct()
 
@@ -223,7 +247,7 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
         return compute
 
     wanted = annotate(rows.join(needed, "owner", "left_semi"), "shingles array<bigint>", start).select("owner", "shingles")
-    linked = F.expr(f"size(difference) * {100 + percent} <= (n + n_leader) * {100 - percent}")
+    linked = F.expr(f"apart * {100 + percent} <= (n + n_leader) * {100 - percent}")
     differences = written(_differences(stars, wanted).withColumn("linked", linked), "set-differences")
     links = differences.where("linked").select(F.col("leader").alias("a"), F.col("owner").alias("b")).unionByName(_derived_links(differences, percent))
     copies = filled.join(equal, "digest").select("owner", "first")
