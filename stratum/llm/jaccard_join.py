@@ -93,7 +93,7 @@ def _prefixes(docs: DataFrame, text: str, words: int, percent: int, classes: np.
     kept = docs.sparkSession.sparkContext.broadcast(classes)
 
     def start():
-        order = kept.value.astype(np.uint64) << np.uint64(56)
+        order = kept.value
 
         def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
             sizes, digests, prefixes, parities = [], [], [], []
@@ -105,7 +105,7 @@ def _prefixes(docs: DataFrame, text: str, words: int, percent: int, classes: np.
                     parity = np.bincount((found & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
                     parities.append(np.packbits(parity.astype(np.uint8)).view(np.uint64))
                     first = n - (percent * n + 99) // 100 + 1 if n else 0
-                    ranked = order[found >> np.uint64(42)] | (found >> np.uint64(8))
+                    ranked = (order[found >> np.uint64(42)].astype(np.uint64) << np.uint64(56)) | (found >> np.uint64(8))
                     prefixes.append(np.sort(np.partition(ranked, first - 1)[:first] if n else ranked))
             return {"n_shingles": pa.array(sizes, pa.int64()), "digest": pa.array(digests, pa.binary()), "prefix": _lists(prefixes), "parity": _lists(parities)}
 
@@ -142,13 +142,23 @@ def _arrays(column: pa.Array) -> list[np.ndarray]:
     return [flat[a:b] for a, b in zip(ends[:-1], ends[1:])]
 
 
-def _differences(stars: DataFrame, sets: DataFrame) -> DataFrame:
+def _differences(stars: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """How many shingles each set and its leader don't share, and which if the leader has other members."""
     salts = stars.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / MEMBERS).alias("salts"), F.count_if("star").alias("stars"))
     role = F.when(F.col("star") & (F.col("stars") > 1), 2).otherwise(1)
     members = stars.join(salts, "leader").select("leader", "owner", F.pmod(F.xxhash64("owner"), "salts").alias("salt"), role.alias("role"))
     heads = salts.select("leader", F.col("leader").alias("owner"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("salts") - 1)).alias("salt"), F.lit(0).alias("role"))
-    rows = members.unionByName(heads).join(sets, "owner")
+
+    def start():
+        def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+            return {"shingles": _lists([s for part in _in_parts(texts_of(batch, "text")) for s in shingle_sets(part, words)])}
+
+        return compute
+
+    # Only texts that take part are read again, and each set is shuffled once for each part it takes.
+    parts = members.unionByName(heads).groupBy("owner").agg(F.collect_list(F.struct("leader", "salt", "role")).alias("parts"))
+    sets = annotate(docs.join(parts, "owner"), "shingles array<bigint>", start)
+    rows = sets.select("owner", F.explode("parts").alias("part"), "shingles").select("part.*", "owner", "shingles")
     rows = rows.repartition("leader", "salt").sortWithinPartitions("leader", "salt", "role")
 
     def compare(batches):
@@ -233,25 +243,14 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     sets = written(_prefixes(rows, "text", words, percent, classes).select("owner", "n_shingles", "digest", "prefix", "parity"), "shingle-prefixes")
 
     # One document stands for all with the same set.
-    filled = sets.where("n_shingles > 0 AND owner IS NOT NULL")
-    equal = filled.groupBy("digest").agg(F.min("owner").alias("first"))
-    single = filled.join(equal.select(F.col("first").alias("owner"), F.col("digest").alias("d")), ["owner"], "inner").where("digest = d").drop("d")
+    filled = sets.where("n_shingles > 0 AND owner IS NOT NULL").select("owner", "digest")
+    equal = filled.groupBy("digest").agg(F.min("owner").alias("first"), F.max("owner").alias("last")).where("first < last")
+    copies = written(filled.join(equal, "digest").where("owner > first").select("owner", "digest", "first"), "equal-sets")
+    single = sets.where("n_shingles > 0 AND owner IS NOT NULL").join(copies.select("owner", "digest"), ["owner", "digest"], "left_anti")
     stars = written(_candidates(single, percent), "similar-stars")
-
-    needed = stars.select("owner").union(stars.select("leader")).distinct()
-
-    def start():
-        def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-            return {"shingles": _lists([s for part in _in_parts(texts_of(batch, "text")) for s in shingle_sets(part, words)])}
-
-        return compute
-
-    wanted = annotate(rows.join(needed, "owner", "left_semi"), "shingles array<bigint>", start).select("owner", "shingles")
     linked = F.expr(f"apart * {100 + percent} <= (n + n_leader) * {100 - percent}")
-    differences = written(_differences(stars, wanted).withColumn("linked", linked), "set-differences")
+    differences = written(_differences(stars, rows, words).withColumn("linked", linked), "set-differences")
     links = differences.where("linked").select(F.col("leader").alias("a"), F.col("owner").alias("b")).unionByName(_derived_links(differences, percent))
-    copies = filled.join(equal, "digest").select("owner", "first")
+    links = links.unionByName(copies.select(F.col("first").alias("a"), F.col("owner").alias("b")))
     labels = connected_components(links)
-    joined = copies.join(labels, F.col("first") == F.col("node"), "left").select("owner", F.coalesce("component", "first").alias("found"))
-    own = joined.groupBy("owner").agg(F.min("found").alias("found")).withColumnRenamed("owner", "o")
-    return sets.join(own, F.col("owner") == F.col("o"), "left").select(F.col("owner").alias(doc_id), "n_shingles", F.coalesce("found", "owner").alias("component_id"))
+    return sets.join(labels, F.col("owner") == F.col("node"), "left").select(F.col("owner").alias(doc_id), "n_shingles", F.coalesce("component", "owner").alias("component_id"))
