@@ -21,15 +21,15 @@ from ..plans.workspace import shared_root
 
 @dataclass(frozen=True)
 class Rule:
-    """A pattern whose matches are secrets if they, or the one group in it, are long enough.
+    """A pattern whose matches are secrets if they, or the one group in it, have ``shortest`` characters.
 
-    ``hint`` is found in every text with such a match, and in few others.
+    ``hint`` is found in every text with such a match, and in few others; it is the pattern if not given.
     """
 
     kind: str
     pattern: str
-    shortest: int
-    hint: str
+    shortest: int = 1
+    hint: str | None = None
     version: int = 1
 
     @property
@@ -42,27 +42,27 @@ class Rule:
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, r"(?i:passw|secret|token|api_?key)"),
-    Rule("access", r"AKIA[A-Z0-9]+", 20, r"AKIA[A-Z0-9]{16}"),
-    Rule("hex", r"[0-9a-f]+", 24, r"[0-9a-f]{24}"),
+    Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    Rule("access", r"AKIA[A-Z0-9]{16,}"),
+    Rule("hex", r"[0-9a-f]{24,}"),
 )
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 1, "PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40, r"eyJ[A-Za-z0-9_-]+\."),
-    Rule("hosting_token", r"gh[oprsu]_[A-Za-z0-9]+", 40, r"gh[oprsu]_[A-Za-z0-9]{36}"),
+    Rule("hosting_token", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
 )
 SPANS = "array<struct<rule:string,kind:string,start:bigint,end:bigint>>"
 LEDGER = f"content string, rules array<string>, spans {SPANS}"
 
 
 def spans_of(text: Column, rule: Rule) -> Column:
-    """Where a rule finds secrets in a text, in code points, as an array of structs.
+    r"""Where a rule finds secrets in a text, in code points, as an array of structs.
 
     Matches are the leftmost ones that don't overlap. Each is extracted with the text before it,
     so that its place follows from the lengths of what came earlier.
     """
-    whole = F.lit(f"(?s)(.*?)({rule.pattern})")
+    whole = F.lit(f"(?s)\\G(.*?)({rule.pattern})")
     part = lambda group: F.regexp_extract_all(text, whole, F.lit(group))
     told = F.arrays_zip(part(1).alias("gap"), part(2).alias("match"), part(3 if rule.grouped else 2).alias("value"))
     none = F.lit(None).cast("struct<start:bigint,end:bigint,size:int>")
@@ -76,7 +76,7 @@ def spans_of(text: Column, rule: Rule) -> Column:
     began = F.struct(F.lit(0).cast("bigint").alias("at"), F.array_compact(F.array(none)).alias("spans"))
     found = F.filter(F.aggregate(told, began, step)["spans"], lambda s: s["size"] >= rule.shortest)
     named = F.transform(found, lambda s: F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return F.when(text.rlike(rule.hint), named).otherwise(F.array().cast(SPANS)).cast(SPANS)
+    return F.when(text.rlike(rule.hint or rule.pattern), named).otherwise(F.array().cast(SPANS)).cast(SPANS)
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
