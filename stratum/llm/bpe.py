@@ -27,7 +27,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 ID_BITS = 24
 ID_MASK = (1 << ID_BITS) - 1
 NO_PAIR = 1 << 60
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 REMEMBERED_LENGTH = 64
 
 
