@@ -17,6 +17,8 @@ from stratum.llm.line_dedup import dedup_lines
 from stratum.llm.mixing import mix_sources, tempered_weights
 from stratum.llm.repetition_rules import judge_repetition, measure_repetition
 
+RUN_SLOTS = 64
+
 
 def without_repetitive(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are too short or repeat themselves too much."""
@@ -34,14 +36,17 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Keep the document with the smallest id of each group that shares 80 % of five-word shingles."""
     groups = similar_groups(docs, words=5, percent=80)
     copies = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
+    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put documents in an order in which sources follow each other by their tempered shares of the text."""
+    """Put documents in an order in which sources follow each other by their tempered shares of the text.
+
+    Each file holds runs of consecutive slots, so that any file, read in order, has the shares too.
+    """
     size = F.coalesce(F.length("text"), F.lit(0))
     placed = mix_sources(docs, tempered_weights(docs, size=size), size=size)
-    ordered = placed.repartitionByRange("mix_slot", "mix_order").sortWithinPartitions("mix_slot", "mix_order")
+    ordered = placed.repartition(F.floor(F.col("mix_slot") / RUN_SLOTS)).sortWithinPartitions("mix_slot", "mix_order")
     return ordered.select(*docs.columns)
 
 

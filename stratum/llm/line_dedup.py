@@ -131,8 +131,8 @@ def dedup_lines(
     twice = _repeated_lines_filter(docs, doc_id, text, shortest, max_bits)
     suspects = written(_suspects(docs, doc_id, text, shortest, twice), "repeated-lines")
     first = suspects.groupBy("line").agg(F.min("owner").alias("first"), F.max("owner").alias("last")).where("first < last")
-    dropped = suspects.join(first, "line").where("owner > first").groupBy("owner").agg(F.collect_set("line").alias("_dropped_lines"))
-    joined = docs.join(dropped, F.col(doc_id) == F.col("owner"), "left").drop("owner")
+    dropped = suspects.join(first, "line").where("owner > first").groupBy(F.col("owner").alias("_line_owner")).agg(F.collect_set("line").alias("_dropped_lines"))
+    joined = docs.join(dropped, docs[doc_id] == dropped["_line_owner"], "left").drop("_line_owner")
 
     def start():
         def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
