@@ -44,12 +44,6 @@ def no_key_null(keys: list[str]) -> Column:
     return all_of([F.col(k).isNotNull() for k in keys])
 
 
-def keys_equal(left, right, keys: list[str], right_names: list[str] | None = None) -> Column:
-    """Plain equality on every key: a NULL on either side never matches."""
-    right_names = right_names or keys
-    return all_of([left[k] == right[r] for k, r in zip(keys, right_names)])
-
-
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

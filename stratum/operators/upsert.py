@@ -26,7 +26,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import all_of
+from ..functions.columns import all_of, any_key_null
 
 Assignment = None | Sequence[str] | Mapping[str, Column | str]
 
@@ -49,6 +49,11 @@ def _assignments(spec: Assignment, target_columns: list[str]) -> dict[str, Colum
     return {c: F.col(c) for c in spec}
 
 
+def _spread(df: DataFrame, on: Sequence[str]) -> Column:
+    """A further key that deals rows with a NULL key, which match nothing, over all tasks."""
+    return F.when(any_key_null(list(on)), F.xxhash64(*df.columns)).otherwise(F.lit(0).cast("bigint"))
+
+
 def upsert(
     target: DataFrame,
     source: DataFrame,
@@ -81,11 +86,11 @@ def upsert(
     if check_ambiguous:
         # Partitioning the window by the join keys lets the join below reuse
         # the same shuffle, so the check costs a sort, not an exchange.
-        src_cols.append(F.count(F.lit(1)).over(Window.partitionBy(*[F.col(k) for k in on])).alias("__n"))
-    s = source.select(*src_cols)
-    t = target.withColumn("__t", F.lit(True))
+        src_cols.append(F.count(F.lit(1)).over(Window.partitionBy(*[F.col(k) for k in on], "__spread")).alias("__n"))
+    s = source.withColumn("__spread", _spread(source, on)).select(*src_cols, F.col("__spread").alias("__s_spread"))
+    t = target.withColumns({"__t": F.lit(True), "__spread": _spread(target, on)})
 
-    cond = all_of([t[k] == s[f"__sk{i}"] for i, k in enumerate(on)])
+    cond = all_of([*[t[k] == s[f"__sk{i}"] for i, k in enumerate(on)], t["__spread"] == s["__s_spread"]])
     j = t.join(s, cond, "full_outer")
 
     matched = t["__t"].isNotNull() & s["__s"].isNotNull()

@@ -68,7 +68,7 @@ def audited(warehouse: Warehouse, job: str):
         rec.status = "succeeded"
     except BaseException as e:
         rec.status = "failed"
-        rec.error = f"{type(e).__name__}: {e}"[:4000]
+        rec.error = f"{type(e).__name__}: {e}"
         raise
     finally:
         rec.ended_at = dt.datetime.now(dt.timezone.utc)

@@ -12,6 +12,7 @@ grouped aggregations of :mod:`stratum.operators.resolve`, then write once.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -200,32 +201,37 @@ def refresh_latest(
 
     With ``together`` all feeds are computed and staged before any table is
     published, so a failure in one feed leaves every table as it was, and the
-    tables change together at the end.  Appends one audit row per feed.  With
+    tables change together at the end.  Rows set aside go to the quarantine
+    table.  Appends one audit row per feed.  With
     ``keep_touched`` the keys each feed inserted or updated are written next
     to the staged data (``touched_path``) for incremental downstream builds.
     """
     staged: list[tuple[str, StagedMerge, dict]] = []
-    outcomes = []
-    for feed, rows in feeds.items():
-        spec = specs[feed]
-        with audited(warehouse, f"{job_prefix}{feed}") as rec:
-            sm, counts = stage_refresh(warehouse, rows, spec)
-            rec.rows_read, rec.rows_inserted, rec.rows_updated = counts["rows_read"], counts["inserted"], counts["updated"]
-            if not together:
-                sm.publish()
-                sm.cleanup()
-        staged.append((feed, sm, counts))
     touched = {}
-    if keep_touched:
+    outcomes = []
+
+    def finish(feed: str, sm: StagedMerge) -> None:
+        if keep_touched:
+            touched[feed] = warehouse.staging_path(f"touched_{feed}").replace("/_staging/", "/_touched/")
+            sm.rows.where(F.col("_action") != "kept").select(*specs[feed].key_names).write.parquet(touched[feed])
+        sm.publish()
+
+    # An audit row closes when its job does: after publishing.
+    with ExitStack() as refresh:
+        for feed, rows in feeds.items():
+            with ExitStack() as alone:
+                rec = (refresh if together else alone).enter_context(audited(warehouse, f"{job_prefix}{feed}"))
+                sm, counts = stage_refresh(warehouse, rows, specs[feed])
+                rec.rows_read, rec.rows_inserted, rec.rows_updated = counts["rows_read"], counts["inserted"], counts["updated"]
+                staged.append((feed, sm, counts))
+                if not together:
+                    finish(feed, sm)
+        if together:
+            for feed, sm, _ in staged:
+                finish(feed, sm)
         for feed, sm, _ in staged:
-            keys = specs[feed].key_names
-            path = warehouse.staging_path(f"touched_{feed}").replace("/_staging/", "/_touched/")
-            sm.rows.where(F.col("_action") != "kept").select(*keys).write.parquet(path)
-            touched[feed] = path
-    if together:
-        for _, sm, _ in staged:
-            sm.publish()
-        for _, sm, _ in staged:
+            latest = feeds[feed].where(F.col("edition") == "latest")
+            warehouse.append(quarantine_rows(latest, specs[feed]), QUARANTINE_TABLE)
             sm.cleanup()
     for feed, sm, counts in staged:
         after = warehouse.read(bronze_table_name(feed)).count()

@@ -296,7 +296,10 @@ def date_cutoff(spark: SparkSession, folder: str, since: str = "2022-09-20") ->
 
 def conform_to_contract(spark: SparkSession, folder: str) -> DataFrame:
     """Mobility rows conformed to the declared contract: NULL-key rows out, NaN as NULL."""
-    kept, _ = conform(read_table(spark, folder, "mobility"), MOBILITY, leading=["file_id", "edition", "delivered_at"])
+    rows = read_table(spark, folder, "mobility")
+    kept, _ = conform(rows, MOBILITY, leading=["file_id", "edition", "delivered_at"])
+    removed = quarantine_rows(rows, MOBILITY).where(F.col("reason") == "null_key")
+    Workspace.fresh(spark, "conform").warehouse.append(removed, "quarantine")
     return kept
 
 

@@ -26,11 +26,6 @@ from pyspark.sql import types as T
 
 from ..operators.upsert import Assignment, upsert
 
-# Above this many touched partition values, a merge reads the whole target
-# instead of listing the partitions to read.
-PARTITION_LIST_CAP = 10_000
-
-
 @contextmanager
 def session_conf(spark: SparkSession, key: str, value: str):
     """Set a session option for the duration of a block, then restore it."""
@@ -45,46 +40,15 @@ def session_conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
-LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
-
-
-def _is_local(spark: SparkSession) -> bool:
-    sc = getattr(spark, "sparkContext", None)
-    return sc is not None and sc.master.startswith("local")
-
-
-@contextmanager
-def driver_listing(spark: SparkSession):
-    """In local mode, list table directories on the driver.
-
-    A date-partitioned table has one directory per day; by default Spark
-    lists more than 32 directories with a distributed job, which pays off on
-    a cluster reading object storage but only adds a job per scan in local
-    mode.  On a cluster the session's setting is left alone.
-    """
-    if _is_local(spark):
-        with session_conf(spark, LISTING_THRESHOLD, "1000000"):
-            yield
-    else:
-        yield
-
-
 @contextmanager
 def partitioned_write(spark: SparkSession):
     """Settings for writing a table with many partition directories.
 
-    Writes are rebalanced on the partition columns; on a cluster adaptive
-    execution sizes those tasks (splitting a hot day, merging small ones).
-    In local mode the data is so small that it would merge everything into
-    one task writing every directory in turn, so merging is switched off
-    there and the session's shuffle partitions write in parallel.
+    Writes are rebalanced on the partition columns, and adaptive execution sizes the tasks. A
+    directory costs a task more than its bytes do, so tasks may be smaller than for other work.
     """
-    with driver_listing(spark):
-        if _is_local(spark):
-            with session_conf(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-                yield
-        else:
-            yield
+    with session_conf(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k"):
+        yield
 
 
 def storage_order(columns: Sequence[str], partition_by: Sequence[str]) -> list[str]:
@@ -107,6 +71,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._staged: set[str] = set()
 
     # -- naming and catalog ------------------------------------------------
     def name(self, table: str) -> str:
@@ -142,8 +107,7 @@ class Warehouse:
         """True when the table is missing or holds no row."""
         if not self.exists(table):
             return True
-        with driver_listing(self.spark):
-            return self.spark.table(self.name(table)).isEmpty()
+        return self.spark.table(self.name(table)).isEmpty()
 
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
@@ -159,8 +123,7 @@ class Warehouse:
         cat = self.spark.table(self.name(table))
         parts = [c.name for c in self.columns(table) if c.isPartition]
         if parts:
-            with driver_listing(self.spark):
-                df = self.spark.read.schema(cat.schema).parquet(self.location(table))
+            df = self.spark.read.schema(cat.schema).parquet(self.location(table))
         else:
             df = cat
         return df.select(*columns) if columns else df
@@ -178,14 +141,15 @@ class Warehouse:
         """
         by_name = {f.name: f for f in schema.fields}
         stored = T.StructType([by_name[c] for c in storage_order([f.name for f in schema.fields], partition_by)])
-        with driver_listing(self.spark):
-            df = self.spark.read.schema(stored).parquet(path)
+        df = self.spark.read.schema(stored).parquet(path)
         return df.select(*[f.name for f in schema.fields])
 
     # -- writes --------------------------------------------------------------
     def overwrite(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
         """Replace the table's rows and schema (a full load).
 
+        The new rows are computed and staged first, so a load that fails to compute them leaves the
+        table as it was; their staged copy goes only once the table is filled.
         The table is re-declared with ``df``'s schema and filled by an insert,
         which registers each written partition directly instead of listing
         the table directory afterwards.  Output is rebalanced on the
@@ -193,9 +157,11 @@ class Warehouse:
         adaptive execution splits oversized ones.
         """
         self.ensure_database()
+        path, staged = self.stage(df, table)
         self.drop(table)
         self.declare(table, df.schema, partition_by)
-        self.publish(df, table, partition_by, dynamic=False)
+        self.publish(staged, table, partition_by, dynamic=False)
+        self.remove_staged(path)
 
     def overwrite_at(self, df: DataFrame, table: str, path: str, partition_by: Sequence[str] = ()) -> None:
         """Write ``df`` as an external table at ``path``, replacing what was there."""
@@ -216,7 +182,9 @@ class Warehouse:
             df.write.format("parquet").saveAsTable(self.name(table))
 
     def staging_path(self, label: str) -> str:
-        return f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
+        self._staged.add(path)
+        return path
 
     def stage(self, df: DataFrame, label: str) -> tuple[str, DataFrame]:
         """Write ``df`` to a fresh staging directory and read it back.
@@ -225,15 +193,14 @@ class Warehouse:
         lets a table be rewritten from rows that were computed from it.
         """
         path = self.staging_path(label)
-        with driver_listing(self.spark):
-            df.write.parquet(path)
-            staged = self.spark.read.schema(df.schema).parquet(path)
+        df.write.parquet(path)
+        staged = self.spark.read.schema(df.schema).parquet(path)
         return path, staged
 
     def remove_staged(self, path: str) -> None:
         """Delete a staging directory this warehouse created."""
-        if "/_staging/" not in path:
-            raise ValueError("only staging directories can be removed")
+        if path not in self._staged:
+            raise ValueError("only staging directories of this run can be removed")
         jvm = getattr(self.spark, "_jvm", None)
         if jvm is None:
             return
@@ -255,18 +222,21 @@ class Warehouse:
         with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", mode), partitioned_write(self.spark):
             out.write.insertInto(self.name(table), overwrite=True)
 
-    def touched_partitions(self, source: DataFrame, partition_by: Sequence[str]):
-        """Partition values the source holds, or None when there are too many.
+    def touched(self, target: DataFrame, source: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """The target's rows in partitions that the source touches.
 
-        One value per touched partition reaches the driver (bounded by the
-        cap, not by the data size), so the target read can be pruned to those
-        partitions in the file scan.
+        The range of the source's partition values prunes the file scan; a semi-join on the values
+        themselves then picks the partitions. NULL is a partition like any other.
         """
-        with driver_listing(self.spark):
-            values = source.select(*partition_by).distinct().limit(PARTITION_LIST_CAP + 1).collect()
-        if len(values) > PARTITION_LIST_CAP:
-            return None
-        return [tuple(r) for r in values]
+        ends = [f(p).alias(f"{n}_{i}") for i, p in enumerate(partition_by) for n, f in (("low", F.min), ("high", F.max))]
+        nulls = [F.count_if(F.col(p).isNull()).alias(f"nulls_{i}") for i, p in enumerate(partition_by)]
+        found = source.agg(*ends, *nulls).first()
+        for i, p in enumerate(partition_by):
+            inside = F.col(p).between(F.lit(found[f"low_{i}"]), F.lit(found[f"high_{i}"])) if found[f"low_{i}"] is not None else F.lit(False)
+            target = target.where(inside | F.col(p).isNull() if found[f"nulls_{i}"] else inside)
+        values = source.select(*[F.col(p).alias(f"__p{i}") for i, p in enumerate(partition_by)]).distinct()
+        same = [target[p].eqNullSafe(values[f"__p{i}"]) for i, p in enumerate(partition_by)]
+        return target.join(values, same, "left_semi")
 
     def stage_merge(
         self,
@@ -299,13 +269,10 @@ class Warehouse:
             # join); stage it once rather than computing it twice.
             src_path, source = self.stage(source, f"{table}_source")
             extra.append(src_path)
-        values = self.touched_partitions(source, partition_by) if prune else None
-        dynamic = prune and values is not None
-        if dynamic:
-            target = target.where(_partition_filter(partition_by, values))
+            target = self.touched(target, source, partition_by)
         merged = upsert(target, source, on, update, insert, action_col="_action", carry=carry)
         path, staged = self.stage(merged, table)
-        return StagedMerge(self, table, path, staged, tuple(partition_by), dynamic, extra)
+        return StagedMerge(self, table, path, staged, tuple(partition_by), prune, extra)
 
     def merge(self, table: str, source: DataFrame, on: Sequence[str], update: Assignment = None,
               insert: Assignment = None, partition_by: Sequence[str] = (), **kw) -> "StagedMerge":
@@ -344,8 +311,7 @@ class StagedMerge:
             )
         else:
             upd = F.count_if(a == "updated")
-        with driver_listing(self.warehouse.spark):
-            row = self._count_row(a, upd)
+        row = self._count_row(a, upd)
         return {"inserted": row["inserted"], "updated": int(row["updated"] or 0), "kept": row["kept"]}
 
     def _count_row(self, a, upd):
@@ -356,34 +322,3 @@ class StagedMerge:
     def cleanup(self) -> None:
         for p in [self.path, *self.extra_paths]:
             self.warehouse.remove_staged(p)
-
-
-def _partition_filter(partition_by: Sequence[str], values: list[tuple]):
-    """Filter on partition columns that the file scan turns into partition pruning."""
-    if not values:
-        return F.lit(False)
-    if len(partition_by) == 1:
-        p = F.col(partition_by[0])
-        present = [v[0] for v in values if v[0] is not None]
-        cond = p.isin(present) if present else F.lit(False)
-        if any(v[0] is None for v in values):
-            cond = cond | p.isNull()
-        return cond
-    conds = []
-    for v in values:
-        conds.append(_all([(F.col(p) == F.lit(x)) if x is not None else F.col(p).isNull() for p, x in zip(partition_by, v)]))
-    return _any(conds)
-
-
-def _all(conds):
-    out = F.lit(True)
-    for c in conds:
-        out = out & c
-    return out
-
-
-def _any(conds):
-    out = F.lit(False)
-    for c in conds:
-        out = out | c
-    return out
