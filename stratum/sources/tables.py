@@ -40,6 +40,14 @@ def session_conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
+@contextmanager
+def listing(spark: SparkSession):
+    """List a table's directories with a few tasks for each core, not with one for each directory."""
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    with session_conf(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks)):
+        yield
+
+
 @contextmanager
 def partitioned_write(spark: SparkSession):
     """Settings for writing a table with many partition directories.
@@ -47,7 +55,7 @@ def partitioned_write(spark: SparkSession):
     Writes are rebalanced on the partition columns, and adaptive execution sizes the tasks. A
     directory costs a task more than its bytes do, so tasks may be smaller than for other work.
     """
-    with session_conf(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k"):
+    with listing(spark), session_conf(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k"):
         yield
 
 
@@ -107,7 +115,8 @@ class Warehouse:
         """True when the table is missing or holds no row."""
         if not self.exists(table):
             return True
-        return self.spark.table(self.name(table)).isEmpty()
+        with listing(self.spark):
+            return self.spark.table(self.name(table)).isEmpty()
 
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
@@ -123,7 +132,8 @@ class Warehouse:
         cat = self.spark.table(self.name(table))
         parts = [c.name for c in self.columns(table) if c.isPartition]
         if parts:
-            df = self.spark.read.schema(cat.schema).parquet(self.location(table))
+            with listing(self.spark):
+                df = self.spark.read.schema(cat.schema).parquet(self.location(table))
         else:
             df = cat
         return df.select(*columns) if columns else df
@@ -141,7 +151,8 @@ class Warehouse:
         """
         by_name = {f.name: f for f in schema.fields}
         stored = T.StructType([by_name[c] for c in storage_order([f.name for f in schema.fields], partition_by)])
-        df = self.spark.read.schema(stored).parquet(path)
+        with listing(self.spark):
+            df = self.spark.read.schema(stored).parquet(path)
         return df.select(*[f.name for f in schema.fields])
 
     # -- writes --------------------------------------------------------------
