@@ -9,6 +9,8 @@ session's checkpoint directory and return what they wrote, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -325,6 +327,12 @@ def series_date_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return reports.series_date_gaps(_states(spark, folder, ["epidemiology"])["epidemiology"])
 
 
+def series_date_gaps_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of missing dates inside each location's series, for every daily feed on its own."""
+    gaps = [reports.series_date_gaps(state).select(F.lit(feed).alias("feed"), "*") for feed, state in _states(spark, folder).items()]
+    return reduce(DataFrame.unionByName, gaps)
+
+
 def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Per daily feed and location: newest date held and when it was last delivered."""
     return reports.feed_freshness(read_feeds(spark, folder, DAILY_FEEDS))
