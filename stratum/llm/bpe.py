@@ -167,7 +167,9 @@ def decode(encoded: DataFrame, tokenizer: str, *, ids: str = "ids", into: str =
 
         def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
             column = batch.column(ids)
-            return {into: pa.array([bpe.decode(column[i].as_py() or []) for i in range(batch.num_rows)], pa.string())}
+            flat, ends = column.values.fill_null(-1).to_numpy(), column.offsets.to_numpy()
+            rows = zip(column.is_valid().to_pylist(), ends[:-1], ends[1:])
+            return {into: pa.array([bpe.decode(flat[a:b].tolist()) if there else "" for there, a, b in rows], pa.string())}
 
         return compute
 
