@@ -5,12 +5,14 @@ the pair that begins there, each inner node the lowest rank below it. The root t
 lowest rank of all, and the way down to the left its first place. A merge changes at most three
 leaves, so a word of n bytes takes O(n log n) steps, also if it has no space in 100,000 letters.
 
-Words repeat, so each Python worker remembers the ids of a bounded number of words.
+Words repeat, so each Python worker remembers the ids of a bounded number of words. New words
+are encoded many at a time, each with a tree of its own, all held in one array.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -24,11 +26,15 @@ from .frames import annotate, texts_of
 #: Where a byte-level tokenizer cuts texts into words: contractions, then letters, digits and other
 #: signs, each with the space before, then white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The same for texts of ASCII characters only, for which the standard library is faster.
+ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 ID_BITS = 24
 ID_MASK = (1 << ID_BITS) - 1
 NO_PAIR = 1 << 60
 REMEMBERED_WORDS = 600_000
 REMEMBERED_LENGTH = 64
+BATCH_CHARS = 1 << 20
+FOREST_LEAVES = 1 << 19
 
 
 def byte_letters() -> dict[str, int]:
@@ -60,8 +66,14 @@ class ByteBpe:
         if any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec.get("added_tokens", [])):
             raise ValueError(f"{path} has added tokens that take in what stands beside them")
         self.bytes_of |= {i: s.encode() for s, i in self.special.items()}
+        #: The bytes of each id, and none for a last one that stands for unknown ids.
+        self.pieces = [self.bytes_of.get(i, b"") for i in range(max(self.bytes_of) + 2)]
+        keys = np.array([a << ID_BITS | b for a, b in self.merges] or [-2], np.int64)
+        order = np.argsort(keys)
+        self.pairs, self.made = keys[order], np.array([*self.merges.values()] or [NO_PAIR], np.int64)[order]
         self.cut = regex.compile("(" + "|".join(regex.escape(s) for s in sorted(self.special, key=len, reverse=True)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
+        self._forget()
 
     def word(self, data: bytes) -> list[int]:
         """The ids of one word."""
@@ -102,32 +114,105 @@ class ByteBpe:
                     tree[node] = value
         return [i for i in ids if i >= 0]
 
-    def _remember(self, word: str) -> bytes:
-        ids = np.array(self.word(word.encode()), dtype=np.int32).tobytes()
-        if len(word) <= REMEMBERED_LENGTH:
-            if len(self.known) >= REMEMBERED_WORDS:
-                self.known.clear()
-            self.known[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, as 32-bit integers back to back."""
-        if self.cut and self.cut.search(text):
-            return b"".join(
-                np.int32(self.special[part]).tobytes() if part in self.special else self._plain(part)
-                for part in self.cut.split(text)
-            )
-        return self._plain(text)
-
-    def _plain(self, text: str) -> bytes:
-        if self.prefix_space and text and not text[0].isspace():
-            text = " " + text
-        known, remember = self.known, self._remember
-        return b"".join([known.get(w) or remember(w) for w in WORDS.findall(text)])
-
-    def decode(self, ids: list[int]) -> str:
+    def _merges_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merges of many pairs of ids; an id of -1 merges with nothing."""
+        keys = np.where((left < 0) | (right < 0), -1, left << ID_BITS | right)
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == keys, self.made[at], NO_PAIR)
+
+    def short_words(self, words: list[bytes], size: int) -> list[bytes]:
+        """The ids of each of many words of at most ``size`` bytes, a power of two; as :meth:`word` finds them."""
+        count, lengths = len(words), np.array([len(w) for w in words])
+        data = np.frombuffer(b"".join([w.ljust(size, b"\0") for w in words]), np.uint8).reshape(count, size)
+        # One more place, always empty, stands both before the first and after the last id.
+        ids = np.full((count, size + 1), -1, np.int64)
+        ids[:, :size] = np.where(np.arange(size) < lengths[:, None], np.array(self.first)[data], -1)
+        after = np.tile(np.minimum(np.arange(1, size + 2), size), (count, 1))
+        before = np.tile(np.arange(-1, size) % (size + 1), (count, 1))
+        tree = np.full((count, 2 * size), NO_PAIR, np.int64)
+        tree[:, size:] = self._merges_of(ids[:, :-1], ids[:, 1:])
+        for node in range(size - 1, 0, -1):
+            tree[:, node] = np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1])
+        row = np.arange(count)
+        while len(row := row[tree[row, 1] < NO_PAIR]):
+            lowest, node = tree[row, 1], np.ones(len(row), np.int64)
+            while node[0] < size:
+                node *= 2
+                node += tree[row, node] != lowest
+            i = node - size
+            gone, left = after[row, i], before[row, i]
+            right, made = after[row, gone], lowest & ID_MASK
+            ids[row, i], ids[row, gone] = made, -1
+            after[row, i], before[row, right] = right, i
+            tree[row, size + i] = self._merges_of(made, ids[row, right])
+            tree[row, size + gone] = NO_PAIR
+            first = left == size
+            tree[row, size + np.where(first, gone, left)] = np.where(first, NO_PAIR, self._merges_of(ids[row, left], made))
+            nodes, rows = size + np.stack([i, gone, np.where(first, gone, left)]), row[None, :]
+            while nodes[0, 0] > 1:
+                nodes >>= 1
+                tree[rows, nodes] = np.minimum(tree[rows, 2 * nodes], tree[rows, 2 * nodes + 1])
+        there = ids >= 0
+        flat, ends = ids[there].astype(np.int32).tobytes(), (4 * np.cumsum(there.sum(1))).tolist()
+        return [flat[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _forget(self) -> None:
+        self.known.clear()
+        self.known |= {s: np.int32(i).tobytes() for s, i in self.special.items()}
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of words."""
+        by_size: dict[int, list[str]] = {}
+        for word in words:
+            n = len(word.encode())
+            by_size.setdefault(max(2, 1 << (n - 1).bit_length()), []).append(word)
+        for size, alike in by_size.items():
+            if size > REMEMBERED_LENGTH:
+                self.known |= {w: np.array(self.word(w.encode()), np.int32).tobytes() for w in alike}
+                continue
+            step = FOREST_LEAVES // size
+            for k in range(0, len(alike), step):
+                some = alike[k : k + step]
+                self.known.update(zip(some, self.short_words([w.encode() for w in some], size)))
+
+    def _words(self, text: str) -> list[str]:
+        """The words and special tokens of a text."""
+        found, cut = [], (ASCII_WORDS if text.isascii() else WORDS).findall
+        for part in self.cut.split(text) if self.cut and self.cut.search(text) else (text,):
+            if part in self.special:
+                found.append(part)
+            elif self.prefix_space and part and not part[0].isspace():
+                found += cut(" " + part)
+            else:
+                found += cut(part)
+        return found
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as 32-bit integers back to back."""
+        found, waiting, size = [], [], 0
+        for text in texts:
+            waiting.append(self._words(text))
+            size += len(text)
+            if size >= BATCH_CHARS:
+                found += self._ids(waiting)
+                waiting, size = [], 0
+        return found + self._ids(waiting)
+
+    def _ids(self, texts: list[list[str]]) -> list[bytes]:
+        if len(self.known) > REMEMBERED_WORDS:
+            self._forget()
+        new = set().union(*texts) - self.known.keys()
+        self._learn(new)
+        found = [b"".join(map(self.known.__getitem__, words)) for words in texts]
+        for word in new:
+            if len(word) > REMEMBERED_LENGTH:
+                del self.known[word]
+        return found
+
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ids; unknown ids stand for nothing, broken UTF-8 for U+FFFD."""
-        return b"".join([self.bytes_of.get(i, b"") for i in ids]).decode("utf-8", "replace")
+        inside = np.where((ids >= 0) & (ids < len(self.pieces)), ids, -1)
+        return b"".join(map(self.pieces.__getitem__, inside.tolist())).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -148,8 +233,7 @@ def encode(docs: DataFrame, tokenizer: str, *, text: str = "text", into: str = "
         bpe = tokenizer_at(tokenizer)
 
         def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-            column = batch.column(text)
-            found = [bpe.encode(column[i].as_py() or "") for i in range(batch.num_rows)]
+            found = bpe.encode(texts_of(batch, text))
             ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
             ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))])
             return {into: pa.ListArray.from_arrays(pa.array(ends), ids)}
@@ -169,7 +253,7 @@ def decode(encoded: DataFrame, tokenizer: str, *, ids: str = "ids", into: str =
             column = batch.column(ids)
             flat, ends = column.values.fill_null(-1).to_numpy(), column.offsets.to_numpy()
             rows = zip(column.is_valid().to_pylist(), ends[:-1], ends[1:])
-            return {into: pa.array([bpe.decode(flat[a:b].tolist()) if there else "" for there, a, b in rows], pa.string())}
+            return {into: pa.array([bpe.decode(flat[a:b]) if there else "" for there, a, b in rows], pa.string())}
 
         return compute
 

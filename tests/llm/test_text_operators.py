@@ -60,6 +60,15 @@ def test_bpe_equals_library(docs, empty):
     assert bpe.round_trip(empty, path).count() == token_counts.token_report(empty, path).count() == 0
 
 
+def test_many_words_at_once_equal_one_by_one():
+    r = random.Random(8)
+    tokenizer = bpe.ByteBpe(tokenizer_path())
+    words = ["".join(r.choice("aehintr sé漢'0") for _ in range(r.randrange(1, 20))).encode() for _ in range(3000)]
+    for size in (2, 8, 64):
+        fitting = [w for w in words if len(w) <= size]
+        assert [np.frombuffer(x, np.int32).tolist() for x in tokenizer.short_words(fitting, size)] == [tokenizer.word(w) for w in fitting]
+
+
 def test_safe_boundaries_keep_the_text():
     text = "one two  three\n four" * 50
     assert "".join(token_counts.parts(text, 20)) == text and len(list(token_counts.parts(text, 20))) > 10
