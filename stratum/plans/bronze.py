@@ -15,12 +15,13 @@ from __future__ import annotations
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..feeds import bronze_table_name
 from ..functions.columns import any_key_null
 from ..operators.resolve import current_state, normalized, resolve_keys, settle_files
+from ..sources.csv_lines import read_csv_files
 from ..sources.tables import StagedMerge, Warehouse
 from ..spec import TableSpec
 from .audit import audited
@@ -28,6 +29,14 @@ from .audit import audited
 QUARANTINE_TABLE = "quarantine"
 
 
+def _set_aside(rows: DataFrame, spec: TableSpec, feed: str, reason: str) -> DataFrame:
+    """Rows in the columns of the quarantine table."""
+    date = F.col("date") if "date" in spec.key_names else F.lit(None).cast("date")
+    return rows.select(
+        F.lit(feed).alias("feed"), "file_id", date.alias("date"), "location_key", F.lit(reason).alias("reason")
+    )
+
+
 def quarantine_rows(rows: DataFrame, spec: TableSpec, feed: str | None = None) -> DataFrame:
     """Rows of a feed that cannot be loaded, with the reason.
 
@@ -41,17 +50,10 @@ def quarantine_rows(rows: DataFrame, spec: TableSpec, feed: str | None = None) -
     rows = normalized(rows, spec)
     keys = spec.key_names
     whole = ["file_id", *keys, *spec.measure_names]
-    date = F.col("date") if "date" in keys else F.lit(None).cast("date")
-
-    def shape(df, reason):
-        return df.select(
-            F.lit(feed).alias("feed"), "file_id", date.alias("date"), "location_key", F.lit(reason).alias("reason")
-        )
-
-    nulls = shape(rows.where(any_key_null(keys)).select(*whole).distinct(), "null_key")
+    nulls = _set_aside(rows.where(any_key_null(keys)).select(*whole).distinct(), spec, feed, "null_key")
     _, conflicts = settle_files(rows, keys, spec.measure_names)
     conflicting = rows.join(conflicts.select("file_id", *keys), ["file_id", *keys], "left_semi")
-    return nulls.unionByName(shape(conflicting.select(*whole).distinct(), "conflicting_duplicate"))
+    return nulls.unionByName(_set_aside(conflicting.select(*whole).distinct(), spec, feed, "conflicting_duplicate"))
 
 
 @dataclass
@@ -121,6 +123,23 @@ def load_bronze(
     return LoadResult(table, rec.rows_read, inserted, updated, mode=mode)
 
 
+def load_csv(
+    warehouse: Warehouse, path: str | list[str], spec: TableSpec, *, delivered_at: Column | None = None, **options
+) -> LoadResult:
+    """Load CSV files into their bronze table, as :func:`load_bronze` loads parsed rows.
+
+    A row with a cell that fails its type is not loaded, so that it blanks no
+    good value; it is quarantined as ``bad_cell``, once for each line.
+    ``delivered_at`` is that of :func:`~stratum.sources.csv_lines.read_csv_files`;
+    ``options`` go to :func:`load_bronze`.
+    """
+    rows = read_csv_files(warehouse.spark, path, spec, delivered_at=delivered_at)
+    result = load_bronze(warehouse, rows.where("NOT failed").drop("failed"), spec, **options)
+    if options.get("write_quarantine", True):
+        warehouse.append(_set_aside(rows.where("failed"), spec, spec.name, "bad_cell"), QUARANTINE_TABLE)
+    return result
+
+
 @dataclass
 class RefreshOutcome:
     feed: str

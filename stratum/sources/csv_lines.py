@@ -1,4 +1,4 @@
-"""CSV files delivered as text lines: parse by header name into typed rows.
+"""CSV files, or their text lines in a table: parse by header name into typed rows.
 
 Raw files arrive as one row per text line (``file_id``, ``line_no``,
 ``line``), line 1 being the header.  Parsing stays distributed and JVM-side:
@@ -12,12 +12,13 @@ quotes are removed; an empty cell is NULL.  Integers are an optional sign and
 digits, optionally followed by '.' and zeros; doubles are decimal or exponent
 notation; both may carry surrounding spaces, and 'NaN' is NULL.  Dates are
 ``yyyy-MM-dd`` only.  Strings keep their text as is.  A non-empty cell that
-fails its type is NULL and makes the row invalid.
+fails its type is NULL and makes the row invalid.  A quoted field ends on the
+line it began on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..spec import TableSpec
@@ -85,14 +86,11 @@ def parse_cell(text: Column, type_name: str) -> tuple[Column, Column]:
     return value, ~empty & ~nan & value.isNull()
 
 
-def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    """Typed rows of raw files for one table spec.
+def typed_cells(rows: DataFrame, spec: TableSpec, *kept: str) -> DataFrame:
+    """The columns ``kept``, the spec's columns, and ``failed``: whether a non-empty cell failed its type.
 
-    One row per non-blank data line, repeats included: file_id, line_no, the
-    spec's columns in declared order, and ``valid`` (false when a non-empty
-    cell failed its type or a key is NULL).  Header-only files give no rows.
+    ``rows`` has each line's ``cells`` and its file's ``header``.
     """
-    rows = cells_by_name(lines)
     cols, fails = [], []
     for c in spec.columns:
         value, failed = parse_cell(cell(c.name), c.type)
@@ -101,11 +99,53 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     failed_any = F.lit(False)
     for f in fails:
         failed_any = failed_any | f
-    typed = rows.select("file_id", "line_no", *cols, failed_any.alias("_failed"))
+    return rows.select(*kept, *cols, failed_any.alias("failed"))
+
+
+def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """Typed rows of raw files for one table spec.
+
+    One row per non-blank data line, repeats included: file_id, line_no, the
+    spec's columns in declared order, and ``valid`` (false when a non-empty
+    cell failed its type or a key is NULL).  Header-only files give no rows.
+    """
+    typed = typed_cells(cells_by_name(lines), spec, "file_id", "line_no")
     key_ok = F.lit(True)
     for k in spec.key_names:
         key_ok = key_ok & F.col(k).isNotNull()
-    return typed.select("file_id", "line_no", *spec.column_names, (~F.col("_failed") & key_ok).alias("valid"))
+    return typed.select("file_id", "line_no", *spec.column_names, (~F.col("failed") & key_ok).alias("valid"))
+
+
+def read_csv_files(
+    spark: SparkSession, path: str | list[str], spec: TableSpec, *, edition: str = "full", delivered_at: Column | None = None
+) -> DataFrame:
+    """Read CSV files from any storage Spark can read, as rows of a parsed feed.
+
+    Each file's first non-blank line is its header; columns may differ in
+    order between files, be missing (NULL) or be unknown (ignored).  Lines equal to
+    the header are no data.  ``delivered_at`` says when a file arrived,
+    as a timestamp computed from its ``path``; by default it is the file's modification time.  Returns
+    file_id (a hash of the path), edition, delivered_at, the spec's columns and
+    ``failed`` (whether a non-empty cell failed its type and is NULL).
+    """
+    meta = {"path": "file_path", "modified": "file_modification_time", "block": "file_block_start"}
+    lines = spark.read.text(path).select(
+        *[F.col(f"_metadata.{name}").alias(alias) for alias, name in meta.items()],
+        F.monotonically_increasing_id().alias("place"),
+        clean_line(F.col("value")).alias("line"),
+    )
+    lines = lines.where(F.trim("line") != "")
+    # A file's first block lies in one task, whose lines are numbered in order.
+    first = lines.where("block = 0").groupBy("path").agg(F.min_by("line", "place").alias("header_line"))
+    arrived = (delivered_at if delivered_at is not None else F.col("modified")).alias("delivered_at")
+    rows = lines.join(first, "path").where("line <> header_line").select(
+        F.xxhash64("path").alias("file_id"),
+        F.lit(edition).alias("edition"),
+        arrived,
+        split_fields(F.col("header_line")).alias("header"),
+        split_fields(F.col("line")).alias("cells"),
+    )
+    return typed_cells(rows, spec, "file_id", "edition", "delivered_at")
 
 
 def infer_types(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stratum.feeds import EPIDEMIOLOGY, FEEDS, bronze_table_name
 from stratum.plans.audit import audit_log
 from stratum.plans.backfill import backfill
-from stratum.plans.bronze import QUARANTINE_TABLE, load_bronze, refresh_latest
+from stratum.plans.bronze import QUARANTINE_TABLE, load_bronze, load_csv, refresh_latest
 from stratum.plans.workspace import Workspace
 
 TABLE = bronze_table_name("epidemiology")
@@ -85,3 +85,25 @@ def test_refresh_is_audited_after_publishing(spark, monkeypatch):
     log = [r.status for r in audit_log(wh).where("job = 'refresh_epidemiology'").orderBy("started_at").collect()]
     assert log == ["failed", "succeeded"]
     assert wh.read(QUARANTINE_TABLE).where("reason = 'null_key'").count() == 1
+
+
+def test_csv_files_load_by_column_name(spark, tmp_path):
+    # File contents made up for the test, with deliberate faults.
+    files = {
+        "2022-04-01.csv": "\ufeffdate,location_key,new_confirmed,new_deceased\r\n2022-03-01,AA,1,7\r\n\r\n2022-03-02,AA,2,\r\n,BB,3,\r\n",
+        "2022-04-02.csv": 'note,new_confirmed,location_key,date\n"a, b",10,AA,2022-03-01\nx,many,AA,2022-03-02\nx,4.0,"CC",2022-03-02\nx,5,DD,2022/03/02\n',
+        "2022-04-03.csv": "date,location_key\n",
+        "2022-04-04.csv": "",
+    }
+    # The newest delivery is written first: the name tells the order, not the file's time.
+    for name in sorted(files, reverse=True):
+        (tmp_path / name).write_text(files[name], encoding="utf-8", newline="")
+    wh = Workspace.fresh(spark, "csv").warehouse
+    arrived = F.to_timestamp(F.regexp_extract("path", r"([0-9-]{10})\.csv$", 1))
+    result = load_csv(wh, str(tmp_path), EPIDEMIOLOGY, delivered_at=arrived)
+    assert held(wh) == {(day(0), "AA", 10), (day(1), "AA", 2), (day(1), "CC", 4)}
+    assert (result.rows_inserted, result.rows_updated) == (3, 1)
+    reasons = sorted((r.reason, r.location_key) for r in wh.read(QUARANTINE_TABLE).collect())
+    assert reasons == [("bad_cell", "AA"), ("bad_cell", "DD"), ("null_key", "BB")]
+    assert load_csv(wh, str(tmp_path / "2022-04-01.csv"), EPIDEMIOLOGY).mode == "merge"
+    assert held(wh) == {(day(0), "AA", 1), (day(1), "AA", 2), (day(1), "CC", 4)}
