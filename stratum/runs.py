@@ -395,16 +395,9 @@ def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """All raw files of the six feeds parsed in one job; one summary row per file."""
     lines, files = _raw_lines(spark, folder)
-    frames = []
-    for feed in ALL_FEEDS:
-        fl = lines.join(files.where(F.col("feed") == feed).select("file_id"), "file_id", "left_semi")
-        parsed = csv_lines.parse_lines(fl, FEEDS[feed])
-        frames.append(parsed.groupBy("file_id").agg(
-            F.count(F.lit(1)).alias("data_lines"), F.count_if("valid").alias("valid_rows")
-        ))
-    per_file = frames[0]
-    for f in frames[1:]:
-        per_file = per_file.unionByName(f)
+    rows = csv_lines.cells_by_name(lines).join(files.select("file_id", "feed"), "file_id")
+    valid = F.coalesce(*[F.when(F.col("feed") == feed, csv_lines.is_valid(FEEDS[feed])) for feed in ALL_FEEDS])
+    per_file = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("data_lines"), F.count_if(valid).alias("valid_rows"))
     out = files.select("file_id", "feed").join(per_file, "file_id", "left")
     return out.select(
         "file_id", "feed",

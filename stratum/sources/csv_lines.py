@@ -102,6 +102,17 @@ def typed_cells(rows: DataFrame, spec: TableSpec, *kept: str) -> DataFrame:
     return rows.select(*kept, *cols, failed_any.alias("failed"))
 
 
+def is_valid(spec: TableSpec) -> Column:
+    """Whether the ``cells`` of a line fit the spec's types and no key is NULL."""
+    valid = F.lit(True)
+    for c in spec.columns:
+        value, failed = parse_cell(cell(c.name), c.type)
+        valid = valid & ~failed
+        if c.name in spec.key_names:
+            valid = valid & value.isNotNull()
+    return valid
+
+
 def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Typed rows of raw files for one table spec.
 

@@ -40,6 +40,12 @@ def test_cells_are_bound_by_name_and_typed(lines):
     ]
 
 
+def test_validity_needs_no_typed_columns(lines):
+    told = csv_lines.cells_by_name(lines).select("file_id", "line_no", csv_lines.is_valid(SPEC))
+    parsed = csv_lines.parse_lines(lines, SPEC).select("file_id", "line_no", "valid")
+    assert sorted(map(tuple, told.collect())) == sorted(map(tuple, parsed.collect()))
+
+
 def test_types_are_inferred_from_all_cells(lines):
     found = {(r.file_id, r.column_name): r.inferred_type for r in csv_lines.infer_types(lines).collect()}
     assert found == {
