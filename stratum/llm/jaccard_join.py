@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .frames import annotate, map_batches, texts_of, written
+from .key_filter import perhaps_among, without
 from .shingles import mix, shingle_sets
 
 COUNTERS = 1 << 22
@@ -157,7 +158,8 @@ def _differences(stars: DataFrame, docs: DataFrame, words: int) -> DataFrame:
 
     # Only texts that take part are read again, and each set is shuffled once for each part it takes.
     parts = members.unionByName(heads).groupBy("owner").agg(F.collect_list(F.struct("leader", "salt", "role")).alias("parts"))
-    sets = annotate(docs.join(parts, "owner"), "shingles array<bigint>", start)
+    compared = stars.select("owner").unionByName(stars.select(F.col("leader").alias("owner")))
+    sets = annotate(perhaps_among(docs, compared, "owner").join(parts, "owner"), "shingles array<bigint>", start)
     rows = sets.select("owner", F.explode("parts").alias("part"), "shingles").select("part.*", "owner", "shingles")
     rows = rows.repartition("leader", "salt").sortWithinPartitions("leader", "salt", "role")
 
@@ -246,7 +248,7 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     filled = sets.where("n_shingles > 0 AND owner IS NOT NULL").select("owner", "digest")
     equal = filled.groupBy("digest").agg(F.min("owner").alias("first"), F.max("owner").alias("last")).where("first < last")
     copies = written(filled.join(equal, "digest").where("owner > first").select("owner", "digest", "first"), "equal-sets")
-    single = sets.where("n_shingles > 0 AND owner IS NOT NULL").join(copies.select("owner", "digest"), ["owner", "digest"], "left_anti")
+    single = without(sets.where("n_shingles > 0 AND owner IS NOT NULL"), copies, "owner", "digest")
     stars = written(_candidates(single, percent), "similar-stars")
     linked = F.expr(f"apart * {100 + percent} <= (n + n_leader) * {100 - percent}")
     differences = written(_differences(stars, rows, words).withColumn("linked", linked), "set-differences")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratum.llm import bpe, jaccard_join, line_dedup, mixing, quality_classifier, repetition_rules, secret_scan, token_counts
+from stratum.llm import bpe, jaccard_join, key_filter, line_dedup, mixing, quality_classifier, repetition_rules, secret_scan, token_counts
 from stratum.llm.jobs import tokenizer_path
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -123,6 +123,16 @@ def test_similar_groups_equal_brute_force(spark, docs, empty, words, percent):
     assert jaccard_join.similar_groups(empty).count() == 0
 
 
+def test_rows_without_partner(spark, monkeypatch):
+    rows = spark.range(2000).select(F.col("id").alias("k"), (F.col("id") % 3).alias("m")).unionByName(spark.sql("SELECT CAST(NULL AS bigint) k, 1L m"))
+    keys = rows.where("k % 7 = 0").select("k", F.lit(0).cast("bigint").alias("m"))
+    for bits in (20, 2):
+        monkeypatch.setattr(key_filter, "WORD_BITS", bits)
+        left = {r.k for r in key_filter.without(rows, keys, "k", "m").collect()}
+        assert left == {None, *(k for k in range(2000) if k % 21)}
+        assert {k for k in range(0, 2000, 7)} <= {r.k for r in key_filter.perhaps_among(rows, keys, "k").collect()}
+
+
 def test_repetition_measures_equal_brute_force():
     def longest(words):
         best = [0] * len(words)
