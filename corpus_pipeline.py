@@ -13,6 +13,7 @@ from stratum.llm.bpe import encode
 from stratum.llm.frames import written
 from stratum.llm.jaccard_join import similar_groups
 from stratum.llm.jobs import tokenizer_path
+from stratum.llm.key_filter import without
 from stratum.llm.line_dedup import dedup_lines
 from stratum.llm.mixing import mix_sources, tempered_weights
 from stratum.llm.repetition_rules import judge_repetition, measure_repetition
@@ -35,8 +36,9 @@ def without_known_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares 80 % of five-word shingles."""
     groups = similar_groups(docs, words=5, percent=80)
-    copies = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    key = F.col("doc_id").cast(docs.schema["doc_id"].dataType)
+    copies = written(groups.where("component_id <> doc_id").select(key.alias("doc_id")).distinct(), "near-copies")
+    return without(docs, copies, "doc_id").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
