@@ -4,8 +4,8 @@ A product is at most the product of both lengths. So vectors are sorted by lengt
 blocks, longest first, and each query first meets the longest block. Its k-th best product there
 is a bound that later candidates must reach: whole blocks of shorter vectors are never sent to
 a query, and within a block the bound, divided by both lengths, is the cosine that a candidate
-needs. Where that is high, few candidates have the query's largest coordinate in the range it
-allows, and only they are multiplied; where it is low, all that are long enough are.
+needs. Where that is high, few candidates go far enough along the query's largest coordinate, in
+its direction, and only they are multiplied; where it is low, all that are long enough are.
 """
 
 from __future__ import annotations
@@ -91,9 +91,9 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, bounds: np.ndarray,
         focus = int(np.abs(queries[row]).argmax())
         share = queries[row, focus] / own[row]
         need = np.minimum(1.0, least[row] / np.maximum(lengths[among], 1e-300))
-        reach = np.sqrt((1 - need**2) * max(0.0, 1 - share**2)) + 1e-9
-        part = vectors[among, focus] / np.maximum(lengths[among], 1e-300)
-        among = among[(part >= need * share - reach) & ((part <= need * share + reach) | (part * np.sign(share) >= abs(share) * need))]
+        reach = np.sqrt((1 - need**2) * max(0.0, 1 - share**2)) + 1e-7  # rounding near a share of 1 is about 1e-8
+        part = vectors[among, focus] * np.sign(share) / np.maximum(lengths[among], 1e-300)
+        among = among[part >= need * abs(share) - reach]
         keep(row, among, products(queries[row : row + 1], vectors[among])[0])
     flat = np.flatnonzero(~steep & (enough > 0))
     if len(flat):

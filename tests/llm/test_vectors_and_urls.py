@@ -37,6 +37,21 @@ def test_pruned_blocks_lose_nothing():
         assert [(-int(s), int(j)) for j, s in zip(found[who == 1000 + i], score[who == 1000 + i])] == expected
 
 
+def test_steep_bounds_keep_the_best_for_either_sign():
+    random = np.random.default_rng(3)
+    axes = np.vstack([np.eye(4, dtype=np.int64), -np.eye(4, dtype=np.int64)]) * 100
+    near = np.repeat(axes, 20, axis=0) + random.integers(-40, 40, (160, 4))
+    cases = [(np.array([[-100, 0]]), np.array([[-100, 0]] + [[-90, 43]] * 5), 1), (np.array([[10**8, 1]]), np.array([[8, 6]]), 1), (axes, np.vstack([axes, near]), 5), (near, np.vstack([axes, near]), 5)]
+    for q, v, k in cases:
+        v = v[np.argsort(-(v**2).sum(1), kind="stable")]
+        scores = q @ v.T
+        bounds = np.sort(scores, axis=1)[:, -k]
+        who, found, score = topk_search.search_block(np.arange(1000, 1000 + len(q)), q, bounds, np.arange(len(v)), v, k)
+        for i in range(len(q)):
+            expected = sorted((-int(s), j) for j, s in enumerate(scores[i]))[:k]
+            assert [(-int(s), int(j)) for j, s in zip(found[who == 1000 + i], score[who == 1000 + i])] == expected
+
+
 def test_url_rules_and_parts(spark):
     urls = ["http://WWW.Example.com/en/1?x=1", "https://a.example.com/en/2", "http://x.com/de/", "http://x.com", "no scheme", None, "", "ftp://b.net/es/#a", "http://b.net/en/", "http://notcom/en/"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id bigint, url string")
