@@ -6,8 +6,9 @@ done by slot i / w; in each slot, the released block with the earliest deadline
 lane this meets every deadline (proportionate fairness), so that after any number of slots each
 source is less than one block away from its exact share.
 
-Weights are fractions of a period of a fixed number of slots, after which the schedule repeats.
-One period is planned, and every document finds its slot from the number of its block.
+Only blocks that exist are planned, one after the other; slots without one are skipped. When a block
+of a source is done, what is left over from dividing by its weight is carried to the next, so no error
+adds up. Every document finds its slot from the number of its block.
 """
 
 from __future__ import annotations
@@ -17,37 +18,40 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Slots of a period by source. A block that is not released yet has no place in the choice.
-_QUOTAS = """aggregate(weights, named_struct('share', 0D, 'quotas', array(0L)), (a, w) -> named_struct(
-    'share', a.share + w.weight / total,
-    'quotas', a.quotas || array(1L + cast(round((a.share + w.weight / total) * (period - size(weights))) AS BIGINT)
-        - cast(round(a.share * (period - size(weights))) AS BIGINT)))).quotas"""
-_PLAN = """aggregate(sequence(1L, period), named_struct('done', transform(quotas, q -> 0L), 'plan', array(0)), (a, slot) ->
-    transform(
-        array(array_min(transform(quotas, (q, i) -> if(a.done[i] * period < slot * q,
-            named_struct('deadline', ceil((a.done[i] + 1) * period / q), 'source', i), NULL)))),
-        next -> named_struct(
-            'done', transform(a.done, (d, i) -> if(i = next.source, d + 1L, d)),
-            'plan', a.plan || array(next.source)))[0]).plan"""
-
-
-def plan_period(weights: DataFrame, slots: int = 1000) -> DataFrame:
-    """The slots of one period that each source gets: ``source``, ``slots`` (from 0), ``period``.
-
-    ``weights`` has one row with ``source`` and a positive ``weight`` for each source; what
-    counts is their ratio. Weights are rounded to whole slots, and each source has one at least.
-    A period has ``slots`` slots, or 20 for each source if that is more.
+#: Each source's next block may start at slot ``start`` and is due at ``due + rest / part``. A block
+#: takes ``whole / part`` slots of its source's time, which is ``step + more / part``.
+_SHARES = "transform(listed, s -> greatest(1L, cast(round(s.weight / aggregate(listed, 0D, (a, w) -> a + w.weight) * 4503599627370496D) AS BIGINT)))"
+_SOURCES = f"""transform(array({_SHARES}), parts -> transform(array(aggregate(parts, 0L, (a, p) -> a + p)), whole ->
+    transform(listed, (s, i) -> named_struct('part', parts[i], 'step', whole div parts[i], 'more', whole % parts[i],
+        'start', 0L, 'due', whole div parts[i], 'rest', whole % parts[i], 'left', s.blocks)))[0])[0]"""
+#: The earliest slot with a released block, and of the blocks released by then the one due first.
+_NEXT = """array_min(transform(a.sources, (s, i) -> if(s.left > 0,
+    named_struct('slot', greatest(s.start, a.slot), 'deadline', s.due + if(s.rest > 0, 1L, 0L), 'i', i), NULL)))"""
+_DONE = """named_struct('part', s.part, 'step', s.step, 'more', s.more, 'start', s.due,
+    'due', s.due + s.step + if(s.rest + s.more >= s.part, 1L, 0L), 'rest', (s.rest + s.more) % s.part, 'left', s.left - 1L)"""
+#: Blocks are planned in runs, as adding to an array copies it.
+_RUN = f"""aggregate(sequence(1L, least(1000L, blocks - run * 1000L)), named_struct('slot', b.slot, 'sources', b.sources, 'plan', array(named_struct('i', -1, 'slot', -1L))), (a, n) ->
+    transform(array({_NEXT}), next -> named_struct('slot', next.slot + 1L, 'sources', transform(a.sources, (s, i) -> if(i = next.i, {_DONE}, s)),
+        'plan', a.plan || array(named_struct('i', next.i, 'slot', next.slot))))[0])"""
+_PLAN = f"""aggregate(sequence(0L, (blocks - 1L) div 1000L), named_struct('slot', 0L, 'sources', {_SOURCES}, 'plans', array(array(named_struct('i', -1, 'slot', -1L)))), (b, run) ->
+    transform(array({_RUN}), a -> named_struct('slot', a.slot, 'sources', a.sources, 'plans', b.plans || array(a.plan)))[0]).plans"""
+
+
+def plan_slots(sources: DataFrame) -> DataFrame:
+    """The slots, from 0, of each source's blocks in order: ``source``, ``slots``.
+
+    ``sources`` has one row with ``source``, a positive ``weight`` and the number of ``blocks``, at
+    least 1, for each source. What counts is the ratio of the weights.
     """
-    listed = weights.agg(F.sort_array(F.collect_list(F.struct("source", F.col("weight").cast("double").alias("weight")))).alias("weights"))
-    sized = listed.where("size(weights) > 0").selectExpr("weights", "aggregate(weights, 0D, (a, w) -> a + w.weight) AS total", f"greatest({int(slots)}L, 20L * size(weights)) AS period")
-    shared = sized.selectExpr("weights", "period", f"slice({_QUOTAS}, 2, size(weights)) AS quotas")
-    planned = shared.selectExpr("weights", "period", f"slice({_PLAN}, 2, cast(period AS INT)) AS plan")
-    taken = planned.selectExpr("weights", "period", "posexplode(plan) AS (slot, i)")
-    return taken.groupBy(F.expr("weights[i].source").alias("source"), "period").agg(F.sort_array(F.collect_list(F.col("slot").cast("bigint"))).alias("slots"))
+    row = F.struct("source", F.col("weight").cast("double").alias("weight"), F.col("blocks").cast("bigint").alias("blocks"))
+    listed = sources.agg(F.sort_array(F.collect_list(row)).alias("listed"), F.sum("blocks").cast("bigint").alias("blocks")).where("blocks > 0")
+    runs = listed.selectExpr("listed", f"explode({_PLAN}) AS plan")
+    taken = runs.selectExpr("listed.source AS names", "explode(plan) AS p").where("p.i >= 0")
+    return taken.groupBy(F.expr("names[p.i]").alias("source")).agg(F.sort_array(F.collect_list("p.slot")).alias("slots"))
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, *, source: str = "source", doc_id: str = "doc_id", size: Column | None = None, block_size: int = 1 << 16, slots: int = 1000
+    docs: DataFrame, weights: DataFrame, *, source: str = "source", doc_id: str = "doc_id", size: Column | None = None, block_size: int = 1 << 16
 ) -> DataFrame:
     """Add ``mix_slot`` and ``mix_order``: sorted by them, sources follow each other by weight.
 
@@ -55,7 +59,7 @@ def mix_sources(
     documents follow each other in a random order that depends on their ids only, and each belongs
     to the block in which it begins. All rows stay. When a source has no more blocks its slots
     stay empty, and the others keep their ratios. Rows without a source are a source of
-    their own; a source without a weight comes last, with NULL as its slot. Columns with the names
+    their own; a source without a positive weight comes last, with NULL as its slot. Columns with the names
     of the new ones are replaced.
     """
     # A source may hold most rows, so its order is found in parts: within each of about sqrt(n)
@@ -76,10 +80,13 @@ def mix_sources(
     placed = rows.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
     placed = placed.join(offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
     block = F.floor((F.col("before") + F.col("offset")) / F.lit(block_size))
-    plan = F.broadcast(plan_period(weights, slots).withColumnRenamed("source", "planned"))  # one row for each weight
-    turn = F.try_element_at("slots", (F.pmod(block, F.size("slots")) + 1).cast("int"))
-    slot = F.floor(block / F.size("slots")) * F.col("period") + turn
-    return placed.join(plan, F.col("source").eqNullSafe(F.col("planned")), "left").select("row.*", slot.cast("bigint").alias("mix_slot"), "mix_order")
+    amounts = totals.groupBy(F.col("source").alias("s")).agg(F.sum("total").alias("amount"))
+    # One block more than full ones: a document of size 0 may begin where the last one ends.
+    blocks = (F.floor(F.col("amount") / block_size) + 1).alias("blocks")
+    sources = weights.where("weight > 0").join(amounts, F.col("source").eqNullSafe(F.col("s"))).select("source", "weight", blocks)
+    plan = F.broadcast(plan_slots(sources).withColumnRenamed("source", "planned"))  # one row for each weight
+    slot = F.try_element_at("slots", (block + 1).cast("int"))
+    return placed.join(plan, F.col("source").eqNullSafe(F.col("planned")), "left").select("row.*", slot.alias("mix_slot"), "mix_order")
 
 
 def tempered_weights(docs: DataFrame, *, source: str = "source", size: Column | None = None, power: float = 0.7) -> DataFrame:

@@ -183,11 +183,27 @@ def test_secrets_and_ledger(spark, tmp_path, empty):
 
 
 def test_mix_deviates_by_less_than_a_block(spark, docs, empty):
-    weights = spark.createDataFrame([("a", 0.5), ("b", 3.1 / 10), (None, 0.19)], "source string, weight double")
-    plan = {r.source: r.slots for r in mixing.plan_period(weights, 100).collect()}
-    assert sorted(s for slots in plan.values() for s in slots) == list(range(100))
-    for slots in plan.values():
-        assert all(abs(sum(s < t for s in slots) - len(slots) * t / 100) < 1 for t in range(101))
+    def plan_of(weights, blocks):
+        table = spark.createDataFrame(list(zip(range(len(weights)), map(float, weights), blocks)), "source int, weight double, blocks bigint")
+        return [r.slots for r in mixing.plan_slots(table).orderBy("source").collect()]
+
+    cases = [([0.5, 3.1 / 10, 0.19], 100), ([202.9, *[797.1 / 19] * 19], 5000), ([0.1, 333.3, 666.6], 20_000), ([1e-9, 2 / 3, 1 / 3], 3000)]
+    for weights, last in cases:
+        shares = np.array(weights) / sum(weights)
+        plan = plan_of(weights, [int(last * s) + 2 for s in shares])
+        assert sorted(s for slots in plan for s in slots)[:last] == list(range(last))
+        for slots, share in zip(plan, shares):
+            assert np.abs(np.searchsorted(slots, np.arange(last + 1)) - share * np.arange(last + 1)).max() < 1
+    # A source that ends early leaves its slots empty, and the others keep their shares.
+    rest = plan_of([1, 2, 5], [400, 10, 2000])
+    assert all(abs(np.searchsorted(rest[i], t) - t * w / 8) < 1 for i, w in ((0, 1), (2, 5)) for t in range(3200))
+    rows = spark.range(9000).selectExpr("id AS doc_id", "CASE WHEN id < 3000 THEN 'a' WHEN id < 8990 THEN 'b' WHEN id < 8999 THEN NULL ELSE 'none' END AS source")
+    weights = spark.createDataFrame([("a", 333.3), ("b", 666.6), (None, 0.1), ("none", 0.0)], "source string, weight double")
+    placed = mixing.mix_sources(rows, weights, block_size=1).collect()
+    assert len(placed) == 9000 and [r.source for r in placed if r.mix_slot is None] == ["none"]
+    for source, share in (("a", 0.3333), ("b", 0.6666), (None, 0.0001)):
+        slots = np.sort([r.mix_slot for r in placed if r.source == source])
+        assert np.abs(np.searchsorted(slots, np.arange(8900)) - share * np.arange(8900)).max() < 1
     got = mixing.mixing_report(docs).collect()
     assert len(got) == docs.count() and all(r.mix_slot is not None for r in got)
     assert mixing.mixing_report(empty).count() == 0
