@@ -5,7 +5,7 @@ the pair that begins there, each inner node the lowest rank below it. The root t
 lowest rank of all, and the way down to the left its first place. A merge changes at most three
 leaves, so a word of n bytes takes O(n log n) steps, also if it has no space in 100,000 letters.
 
-Words repeat, so each Python worker remembers the ids of a bounded number of words. New words
+Words repeat, so each task remembers the ids of words, up to a bounded number of bytes. New words
 are encoded many at a time, each with a tree of its own, all held in one array.
 """
 
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +30,12 @@ ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\
 ID_BITS = 24
 ID_MASK = (1 << ID_BITS) - 1
 NO_PAIR = 1 << 60
-REMEMBERED_WORDS = 600_000
+#: What the remembered words of a task may take, at about so many bytes for each besides its letters and ids.
+REMEMBERED_BYTES = 48 << 20
+WORD_OVERHEAD = 200
 REMEMBERED_LENGTH = 64
 BATCH_CHARS = 1 << 20
-FOREST_LEAVES = 1 << 19
+FOREST_LEAVES = 1 << 18
 
 
 def byte_letters() -> dict[str, int]:
@@ -158,6 +159,7 @@ class ByteBpe:
 
     def _forget(self) -> None:
         self.known.clear()
+        self.known_bytes = 0
         self.known |= {s: np.int32(i).tobytes() for s, i in self.special.items()}
 
     def _learn(self, words: set[str]) -> None:
@@ -199,7 +201,7 @@ class ByteBpe:
         return found + self._ids(waiting)
 
     def _ids(self, texts: list[list[str]]) -> list[bytes]:
-        if len(self.known) > REMEMBERED_WORDS:
+        if self.known_bytes > REMEMBERED_BYTES:
             self._forget()
         new = set().union(*texts) - self.known.keys()
         self._learn(new)
@@ -207,6 +209,8 @@ class ByteBpe:
         for word in new:
             if len(word) > REMEMBERED_LENGTH:
                 del self.known[word]
+            else:
+                self.known_bytes += WORD_OVERHEAD + 4 * len(word)
         return found
 
     def decode(self, ids: np.ndarray) -> str:
@@ -215,12 +219,6 @@ class ByteBpe:
         return b"".join(map(self.pieces.__getitem__, inside.tolist())).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def tokenizer_at(path: str) -> ByteBpe:
-    """The tokenizer of a file, kept by the Python worker."""
-    return ByteBpe(path)
-
-
 def encode(docs: DataFrame, tokenizer: str, *, text: str = "text", into: str = "ids") -> DataFrame:
     """Add the token ids of each text as an array of integers.
 
@@ -230,7 +228,7 @@ def encode(docs: DataFrame, tokenizer: str, *, text: str = "text", into: str = "
     """
 
     def start():
-        bpe = tokenizer_at(tokenizer)
+        bpe = ByteBpe(tokenizer)
 
         def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
             found = bpe.encode(texts_of(batch, text))
@@ -247,7 +245,7 @@ def decode(encoded: DataFrame, tokenizer: str, *, ids: str = "ids", into: str =
     """Add the text that an array of token ids stands for; NULL and empty arrays give the empty text."""
 
     def start():
-        bpe = tokenizer_at(tokenizer)
+        bpe = ByteBpe(tokenizer)
 
         def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
             column = batch.column(ids)

@@ -18,13 +18,20 @@ def map_batches(df: DataFrame, function: Callable, schema: str | T.StructType) -
     """``mapInArrow`` whose Python workers find this package.
 
     Workers look for it where it lies on this machine. Elsewhere it must be installed or passed
-    with ``--py-files``.
+    with ``--py-files``. They live on between tasks, so each task hands back the memory that Arrow kept.
     """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from function(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+
     places = df.sparkSession.sparkContext.environment
     root = str(Path(__file__).resolve().parents[2])
     if root not in places.get("PYTHONPATH", "").split(os.pathsep):
         places["PYTHONPATH"] = os.pathsep.join(filter(None, (root, places.get("PYTHONPATH"))))
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
 
 
 def texts_of(batch: pa.RecordBatch, column: str) -> list[str]:

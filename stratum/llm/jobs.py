@@ -9,14 +9,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import bpe, jaccard_join, line_dedup, mixing, quality_classifier, repetition_rules, secret_scan, token_counts, topk_search, url_filter
+from . import (
+    bpe, fill_in_middle, jaccard_join, line_dedup, mixing, personal_data, quality_classifier, repetition_rules,
+    secret_scan, token_alignment, token_counts, topk_search, url_filter,
+)
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The path of the byte-level tokenizer."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER) -> str:
+    """The path of a tokenizer, the byte-level one by default."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +75,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents connected by sharing at least 90 % of their three-word shingles."""
     return jaccard_join.similar_groups(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def token_links(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document."""
+    paths = tokenizer_path(tokenizers), tokenizer_path(tokenizers, PIECE_TOKENIZER)
+    return token_alignment.alignment_report(_table(spark, folder, "documents"), *paths)
+
+
+def moved_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged to train filling in the middle."""
+    return fill_in_middle.middle_report(_table(spark, folder, "documents"))
+
+
+def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document."""
+    return personal_data.personal_report(_table(spark, folder, "documents"))

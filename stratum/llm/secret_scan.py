@@ -49,7 +49,7 @@ BASE_RULES = (
 RULES = (
     *BASE_RULES,
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40, r"eyJ[A-Za-z0-9_-]+\."),
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++", 40, r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.", 2),
     Rule("hosting_token", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
 )
 SPANS = "array<struct<rule:string,kind:string,start:bigint,end:bigint>>"
