@@ -25,11 +25,18 @@ SAME_RESULT = {
 
 
 def reference_sql() -> dict[str, str]:
-    """Map job name to its SQL text."""
+    """Map job name to its SQL text.
+
+    ``{name}`` in a file stands for the text of ``name.sql``; files whose name begins with an underscore are
+    only parts of others.
+    """
+    texts = {f.name.removesuffix(".sql"): f.read_text() for f in resources.files(__name__).iterdir() if f.name.endswith(".sql")}
     out = {}
-    for f in resources.files(__name__).iterdir():
-        if f.name.endswith(".sql"):
-            out[f.name[: -len(".sql")]] = f.read_text()
+    for job, text in texts.items():
+        for name in texts:
+            text = text.replace("{" + name + "}", "\n" + texts[name])
+        if not job.startswith("_"):
+            out[job] = text
     for job, same in SAME_RESULT.items():
         out[job] = out[same]
     return out

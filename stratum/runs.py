@@ -18,7 +18,7 @@ from .feeds import DAILY_FEEDS, DIMENSION_FEEDS, EPIDEMIOLOGY, FEEDS, MOBILITY,
 from .operators.contract import conform
 from .operators.resolve import bronze_state, current_state, newest_per_key, normalized, settle_files
 from .operators.upsert import ambiguous_matches, outcome_counts, upsert
-from .plans import reports
+from .plans import indicators, reports
 from .plans.audit import audit_log
 from .plans.bronze import load_bronze, load_or_merge, quarantine_rows, refresh_latest
 from .plans.silver import SILVER_TABLE, build_silver, match_counts, silver_join
@@ -141,6 +141,35 @@ def spine_left_join(spark: SparkSession, folder: str) -> DataFrame:
     return spine_join(latest("epidemiology"), [latest("hospitalizations"), latest("mobility")], ["location_key", "date"])
 
 
+def _silver(spark: SparkSession, folder: str) -> DataFrame:
+    return silver_join(_states(spark, folder))
+
+
+def silver_with_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows with the demographics and health of their location."""
+    return indicators.with_dimensions(_silver(spark, folder), *_states(spark, folder, DIMENSION_FEEDS).values())
+
+
+def daily_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day incidence, test positivity and share of people fully vaccinated, per location and date."""
+    return indicators.daily_indicators(_silver(spark, folder), _states(spark, folder, ["demographics"])["demographics"])
+
+
+def mobility_case_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """How each kind of mobility relates to case counts up to four weeks later, per location."""
+    return indicators.mobility_case_correlation(_silver(spark, folder))
+
+
+def monthly_country_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly totals of silver per country and administrative level."""
+    return indicators.monthly_country_summary(_silver(spark, folder))
+
+
+def subdivision_totals_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily counts of countries and regions against the sum over their direct subdivisions."""
+    return indicators.subdivision_totals_check(_states(spark, folder, ["epidemiology"])["epidemiology"])
+
+
 # -- resolution and history --------------------------------------------------------
 
 def last_load_wins_state(spark: SparkSession, folder: str) -> DataFrame:
