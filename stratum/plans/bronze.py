@@ -22,6 +22,7 @@ from ..feeds import bronze_table_name
 from ..functions.columns import any_key_null
 from ..operators.resolve import current_state, normalized, resolve_keys, settle_files
 from ..sources.csv_lines import read_csv_files
+from ..sources.releases import Releases
 from ..sources.tables import StagedMerge, Warehouse
 from ..spec import TableSpec
 from .audit import audited
@@ -168,19 +169,20 @@ def load_or_merge(warehouse: Warehouse, df: DataFrame, table: str, spec: TableSp
 
 
 def stage_refresh(
-    warehouse: Warehouse, rows: DataFrame, spec: TableSpec, *, table: str | None = None
+    warehouse: Warehouse, rows: DataFrame, spec: TableSpec, *, table: str | None = None, target: DataFrame | None = None
 ) -> tuple[StagedMerge, dict]:
     """Compute and stage one feed's latest-edition refresh, without publishing.
 
-    The target is opened by its storage directory and must exist.  A new key
+    Unless ``target`` is given, the table is opened by its storage directory and must exist.  A new key
     gets the keys and the refresh insert list, other measures NULL; an
     existing key takes the update list from its last applied row.
     """
     table = table or bronze_table_name(spec.name)
-    if not warehouse.exists(table):
-        raise RuntimeError(f"refresh target {warehouse.name(table)} does not exist")
+    if target is None:
+        if not warehouse.exists(table):
+            raise RuntimeError(f"refresh target {warehouse.name(table)} does not exist")
+        target = warehouse.read_path(warehouse.location(table), spec.schema(), spec.partition_by)
     keys = spec.key_names
-    target = warehouse.read_path(warehouse.location(table), spec.schema(), spec.partition_by)
     latest = normalized(rows.where(F.col("edition") == "latest"), spec)
     seen = Observation()
     latest = latest.observe(
@@ -215,12 +217,14 @@ def refresh_latest(
     together: bool = True,
     job_prefix: str = "refresh_",
     keep_touched: bool = False,
+    releases: Releases | None = None,
 ) -> list[RefreshOutcome]:
     """Apply every latest-edition file of each feed to its bronze table.
 
     With ``together`` all feeds are computed and staged before any table is
     published, so a failure in one feed leaves every table as it was, and the
-    tables change together at the end.  Rows set aside go to the quarantine
+    tables change one after the other at the end.  With ``releases`` the tables are those of its current
+    release, and all change in one step, with the next release.  Rows set aside go to the quarantine
     table.  Appends one audit row per feed.  With
     ``keep_touched`` the keys each feed inserted or updated are written next
     to the staged data (``touched_path``) for incremental downstream builds.
@@ -228,19 +232,22 @@ def refresh_latest(
     staged: list[tuple[str, StagedMerge, dict]] = []
     touched = {}
     outcomes = []
+    release = releases.current() if releases else None
 
     def finish(feed: str, sm: StagedMerge) -> None:
         if keep_touched:
             touched[feed] = warehouse.staging_path(f"touched_{feed}").replace("/_staging/", "/_touched/")
             sm.rows.where(F.col("_action") != "kept").select(*specs[feed].key_names).write.parquet(touched[feed])
-        sm.publish()
+        if not releases:
+            sm.publish()
 
     # An audit row closes when its job does: after publishing.
     with ExitStack() as refresh:
         for feed, rows in feeds.items():
             with ExitStack() as alone:
                 rec = (refresh if together else alone).enter_context(audited(warehouse, f"{job_prefix}{feed}"))
-                sm, counts = stage_refresh(warehouse, rows, specs[feed])
+                target = release.read(bronze_table_name(feed), specs[feed]) if release else None
+                sm, counts = stage_refresh(warehouse, rows, specs[feed], target=target)
                 rec.rows_read, rec.rows_inserted, rec.rows_updated = counts["rows_read"], counts["inserted"], counts["updated"]
                 staged.append((feed, sm, counts))
                 if not together:
@@ -248,12 +255,15 @@ def refresh_latest(
         if together:
             for feed, sm, _ in staged:
                 finish(feed, sm)
+        if releases:
+            release = releases.publish({bronze_table_name(f): (sm.rows.select(*specs[f].column_names), specs[f]) for f, sm, _ in staged})
         for feed, sm, _ in staged:
             latest = feeds[feed].where(F.col("edition") == "latest")
             warehouse.append(quarantine_rows(latest, specs[feed]), QUARANTINE_TABLE)
             sm.cleanup()
     for feed, sm, counts in staged:
-        after = warehouse.read(bronze_table_name(feed)).count()
+        table = bronze_table_name(feed)
+        after = (release.read(table, specs[feed]) if release else warehouse.read(table)).count()
         outcomes.append(
             RefreshOutcome(feed, counts["updated"], counts["inserted"], counts["quarantined"], after, touched.get(feed))
         )

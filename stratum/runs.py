@@ -26,6 +26,7 @@ from .plans.workspace import Workspace
 from .sources import csv_lines
 from .sources.export import export
 from .sources.parsed import read_feeds, read_table
+from .sources.releases import Releases
 
 ALL_FEEDS = DAILY_FEEDS + DIMENSION_FEEDS
 
@@ -653,12 +654,12 @@ def layered_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_atomic_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """The six refreshes staged first and published together; rows per table afterwards."""
-    wh = Workspace.fresh(spark, "atomic").warehouse
-    rows = read_feeds(spark, folder)
-    for feed in ALL_FEEDS:
-        load_bronze(wh, rows[feed], FEEDS[feed], write_quarantine=False)
-    outcomes = refresh_latest(wh, rows, FEEDS, together=True)
+    """The six bronze tables released, refreshed, and released again in one step; rows per table afterwards."""
+    ws = Workspace.fresh(spark, "atomic")
+    rows, releases = read_feeds(spark, folder), Releases(spark, ws.path("releases"))
+    loaded = _states(spark, folder, ALL_FEEDS, with_refresh=False)
+    releases.publish({bronze_table_name(f): (state, FEEDS[f]) for f, state in loaded.items()})
+    outcomes = refresh_latest(ws.warehouse, rows, FEEDS, releases=releases)
     return spark.createDataFrame([(o.feed, o.rows_after) for o in outcomes], "feed string, rows_after bigint")
 
 

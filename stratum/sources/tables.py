@@ -24,8 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.columns import all_of, any_key_null
 from ..operators.upsert import Assignment, upsert
 
+
 @contextmanager
 def session_conf(spark: SparkSession, key: str, value: str):
     """Set a session option for the duration of a block, then restore it."""
@@ -64,6 +66,17 @@ def storage_order(columns: Sequence[str], partition_by: Sequence[str]) -> list[s
     return [c for c in columns if c not in partition_by] + list(partition_by)
 
 
+def read_stored(spark: SparkSession, paths: str | list[str], schema: T.StructType, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
+    """Read table directories with the declared schema, columns in declared order.
+
+    Passing the schema keeps partition values typed as declared: a key such as ``'007'`` or ``'NA'`` stays text.
+    """
+    by_name = {f.name: f for f in schema.fields}
+    stored = T.StructType([by_name[c] for c in storage_order(schema.names, partition_by)])
+    with listing(spark):
+        return spark.read.options(**options).schema(stored).parquet(*([paths] if isinstance(paths, str) else paths)).select(*schema.names)
+
+
 def _ddl_type(dt: T.DataType) -> str:
     return dt.simpleString()
 
@@ -144,35 +157,39 @@ class Warehouse:
         return df.select(*columns) if columns else df
 
     def read_path(self, path: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Open a table's directory with the declared schema.
-
-        Passing the schema keeps partition values typed as declared: a key
-        such as ``'007'`` or ``'NA'`` stays text.
-        """
-        by_name = {f.name: f for f in schema.fields}
-        stored = T.StructType([by_name[c] for c in storage_order([f.name for f in schema.fields], partition_by)])
-        with listing(self.spark):
-            df = self.spark.read.schema(stored).parquet(path)
-        return df.select(*[f.name for f in schema.fields])
+        """Open a table's directory with the declared schema."""
+        return read_stored(self.spark, path, schema, partition_by)
 
     # -- writes --------------------------------------------------------------
     def overwrite(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
         """Replace the table's rows and schema (a full load).
 
-        The new rows are computed and staged first, so a load that fails to compute them leaves the
-        table as it was; their staged copy goes only once the table is filled.
-        The table is re-declared with ``df``'s schema and filled by an insert,
-        which registers each written partition directly instead of listing
-        the table directory afterwards.  Output is rebalanced on the
-        partition columns so each partition gets few, reasonably sized files;
-        adaptive execution splits oversized ones.
+        The rows are written once, to a new table that then takes the name. A load that fails on the way
+        leaves the old table as it was. Output is rebalanced on the partition columns so each partition
+        gets few, reasonably sized files; adaptive execution splits oversized ones.
         """
         self.ensure_database()
-        path, staged = self.stage(df, table)
-        self.drop(table)
-        self.declare(table, df.schema, partition_by)
-        self.publish(staged, table, partition_by, dynamic=False)
-        self.remove_staged(path)
+        run = uuid.uuid4().hex[:12]
+        new, old = f"{table}__new_{run}", f"{table}__old_{run}"
+        self.declare(new, df.schema, partition_by)
+        try:
+            self.publish(df, new, partition_by, dynamic=False)
+            replaced = self.exists(table)
+            if replaced:
+                self.rename(table, old)
+            try:
+                self.rename(new, table)
+            except BaseException:
+                if replaced:
+                    self.rename(old, table)
+                raise
+        except BaseException:
+            self.drop(new)
+            raise
+        self.drop(old)
+
+    def rename(self, table: str, to: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(to)}")
 
     def overwrite_at(self, df: DataFrame, table: str, path: str, partition_by: Sequence[str] = ()) -> None:
         """Write ``df`` as an external table at ``path``, replacing what was there."""
@@ -233,21 +250,23 @@ class Warehouse:
         with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", mode), partitioned_write(self.spark):
             out.write.insertInto(self.name(table), overwrite=True)
 
-    def touched(self, target: DataFrame, source: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        """The target's rows in partitions that the source touches.
+    def touched(self, target: DataFrame, source: DataFrame, partition_by: Sequence[str]) -> tuple[str, DataFrame]:
+        """The target's rows in partitions that the source touches, and the staged table that picks them.
 
-        The range of the source's partition values prunes the file scan; a semi-join on the values
-        themselves then picks the partitions. NULL is a partition like any other.
+        The source's partition values become a small table, joined by plain equality and filtered to their
+        own range. For such a join Spark looks up the values before it scans the target and reads their
+        partitions alone, however far apart they lie. NULL equals nothing, so rows with a NULL partition
+        value are picked apart, and only if the source has some.
         """
-        ends = [f(p).alias(f"{n}_{i}") for i, p in enumerate(partition_by) for n, f in (("low", F.min), ("high", F.max))]
-        nulls = [F.count_if(F.col(p).isNull()).alias(f"nulls_{i}") for i, p in enumerate(partition_by)]
-        found = source.agg(*ends, *nulls).first()
-        for i, p in enumerate(partition_by):
-            inside = F.col(p).between(F.lit(found[f"low_{i}"]), F.lit(found[f"high_{i}"])) if found[f"low_{i}"] is not None else F.lit(False)
-            target = target.where(inside | F.col(p).isNull() if found[f"nulls_{i}"] else inside)
-        values = source.select(*[F.col(p).alias(f"__p{i}") for i, p in enumerate(partition_by)]).distinct()
-        same = [target[p].eqNullSafe(values[f"__p{i}"]) for i, p in enumerate(partition_by)]
-        return target.join(values, same, "left_semi")
+        path, values = self.stage(source.select(*partition_by).distinct(), "partitions")
+        ends = values.agg(*[f(p).alias(f"{n}_{p}") for p in partition_by for n, f in (("low", F.min), ("high", F.max))]).first()
+        inside = all_of([F.col(p).between(F.lit(ends[f"low_{p}"]), F.lit(ends[f"high_{p}"])) for p in partition_by])
+        rows = target.join(values.where(inside), list(partition_by), "left_semi").select(*target.columns)
+        nulls = values.where(any_key_null(list(partition_by)))
+        if not nulls.isEmpty():
+            some = target.where(any_key_null(list(partition_by)))
+            rows = rows.unionByName(some.join(nulls, all_of([some[p].eqNullSafe(nulls[p]) for p in partition_by]), "left_semi"))
+        return path, rows
 
     def stage_merge(
         self,
@@ -279,8 +298,8 @@ class Warehouse:
             # The source is needed twice (its partition values, then the
             # join); stage it once rather than computing it twice.
             src_path, source = self.stage(source, f"{table}_source")
-            extra.append(src_path)
-            target = self.touched(target, source, partition_by)
+            values_path, target = self.touched(target, source, partition_by)
+            extra += [src_path, values_path]
         merged = upsert(target, source, on, update, insert, action_col="_action", carry=carry)
         path, staged = self.stage(merged, table)
         return StagedMerge(self, table, path, staged, tuple(partition_by), prune, extra)

@@ -1,6 +1,7 @@
 """Loads that stop, fail or repeat: what they leave in the tables."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from stratum.plans.audit import audit_log
 from stratum.plans.backfill import backfill
 from stratum.plans.bronze import QUARANTINE_TABLE, load_bronze, load_csv, refresh_latest
 from stratum.plans.workspace import Workspace
+from stratum.sources.releases import Releases
 
 TABLE = bronze_table_name("epidemiology")
 
@@ -54,6 +56,77 @@ def test_failed_overwrite_keeps_the_table(spark):
     assert wh.read("numbers").count() == 5
 
 
+def test_overwrite_that_fails_while_filling_keeps_the_table(spark, monkeypatch):
+    wh = Workspace.fresh(spark, "filling").warehouse
+    wh.overwrite(spark.range(5), "numbers")
+    rename = wh.rename
+
+    def broken(table, to):
+        if to == "numbers" and "__new_" in table:
+            raise OSError("disk full")
+        rename(table, to)
+
+    monkeypatch.setattr(wh, "rename", broken)
+    with pytest.raises(OSError):
+        wh.overwrite(spark.range(7), "numbers")
+    assert wh.read("numbers").count() == 5
+    monkeypatch.setattr(wh, "rename", rename)
+    wh.overwrite(wh.read("numbers").select(F.col("id").alias("n"), (F.col("id") % 2).alias("p")), "numbers", ["p"])
+    assert wh.read_by_name("numbers", ["n", "p"]).where("p = 1").count() == 2
+    assert [t.name for t in spark.catalog.listTables(wh.database)] == ["numbers"]
+
+
+def test_merge_reads_only_touched_partitions(spark):
+    wh = Workspace.fresh(spark, "pruned").warehouse
+    wh.overwrite(spark.range(7).select(F.col("id").alias("k"), F.lit("old").alias("v"), F.when(F.col("id") < 6, F.col("id")).alias("p")), "t", ["p"])
+    # Files between the touched partitions are deliberately corrupted: who reads them fails.
+    for path in Path(wh.location("t").removeprefix("file:")).glob("p=[1-4]/*.parquet"):
+        path.write_bytes(b"no longer a table")
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+    source = spark.createDataFrame([(0, "new", 0), (9, "new", 5)], "k bigint, v string, p bigint")
+    _, rows = wh.touched(wh.read("t"), source, ["p"])
+    assert "dynamicpruning" in rows._jdf.queryExecution().executedPlan().toString()
+    wh.merge("t", source, ["k", "p"], partition_by=["p"]).cleanup()
+    wh.merge("t", source.where("k < 0").unionByName(spark.createDataFrame([(8, "new", None)], source.schema)), ["k", "p"], partition_by=["p"]).cleanup()
+    held = wh.read("t", ["k", "v", "p"])
+    assert {tuple(r) for r in held.where("p IN (0, 5) OR p IS NULL").collect()} == {
+        (0, "new", 0), (5, "old", 5), (9, "new", 5), (6, "old", None), (8, "new", None)
+    }
+    with pytest.raises(Exception, match="parquet"):
+        held.where("p = 3").collect()
+
+
+def test_readers_see_all_tables_of_a_release_or_none(spark, monkeypatch):
+    ws = Workspace.fresh(spark, "releases")
+    releases = Releases(spark, ws.path("releases"))
+    names = {"epidemiology": EPIDEMIOLOGY, "hospitalizations": FEEDS["hospitalizations"]}
+    rows = lambda cells, edition, s: delivered(spark, cells, edition).select("file_id", "edition", "delivered_at", *[
+        c if c in ("date", "location_key") else F.col("new_confirmed").alias(c) for c in s.column_names])
+    first = {f: rows([(1, day(1), "AA", 1), (1, day(2), "AA", 2)], "full", s) for f, s in names.items()}
+    releases.publish({bronze_table_name(f): (first[f].select(*s.column_names), s) for f, s in names.items()})
+    seen = lambda release: [{(r[0], r[2]) for r in release.read(bronze_table_name(f), s).collect()} for f, s in names.items()]
+    old, new = {(day(1), 1), (day(2), 2)}, {(day(1), 1), (day(2), 20), (day(3), 30)}
+    opened, announce, during = releases.current(), releases._announce, []
+
+    def watched(number, manifest):
+        during.append(seen(releases.current()))
+        if len(during) == 1:
+            raise OSError("disk full")
+        announce(number, manifest)
+
+    monkeypatch.setattr(releases, "_announce", watched)
+    latest = {f: rows([(2, day(2), "AA", 20), (2, day(3), "AA", 30)], "latest", s) for f, s in names.items()}
+    with pytest.raises(OSError):
+        refresh_latest(ws.warehouse, latest, FEEDS, releases=releases)
+    assert seen(releases.current()) == [old, old]
+    outcomes = refresh_latest(ws.warehouse, latest, FEEDS, releases=releases)
+    assert during == [[old, old], [old, old]] and seen(releases.current()) == [new, new] and seen(opened) == [old, old]
+    assert [(o.rows_updated, o.rows_inserted, o.rows_after) for o in outcomes] == [(1, 1, 3)] * 2
+    # The partition without new rows lies where it lay.
+    table = bronze_table_name("epidemiology")
+    assert releases.current().tables[table]["date=2022-03-02"] == opened.tables[table]["date=2022-03-02"]
+
+
 def test_merge_leaves_other_partitions_alone(spark):
     wh = Workspace.fresh(spark, "merge").warehouse
     schema = "k string, v int, p int"
