@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import any_key_null
+from ..functions.columns import any_key_null, any_of
 from ..spec import TableSpec
 
 
@@ -33,25 +33,23 @@ def conform(df: DataFrame, spec: TableSpec, leading: list[str] | None = None) ->
     return typed.where(~bad), typed.where(bad)
 
 
-def violations(df: DataFrame, spec: TableSpec, *, check_length: bool = True) -> DataFrame:
-    """Rule violations per row, exploded: one row per (input row, broken rule).
+def broken_rules(spec: TableSpec, *, check_length: bool = True) -> dict[str, Column]:
+    """For each rule of a contract, whether a row breaks it.
 
-    Rules: ``date_null`` (daily tables), ``location_key_null``,
-    ``location_key_length`` (longer than the declared maximum, counted in
-    characters) and ``measure_nan`` (any double measure is NaN).  The input is
-    not changed.
+    Rules: ``date_null`` (daily tables), ``location_key_null``, ``location_key_length`` (longer than the
+    declared maximum, counted in characters) and ``measure_nan`` (any double measure is NaN).
     """
-    checks = []
+    rules = {}
     for c in spec.keys:
-        checks.append(F.when(F.col(c.name).isNull(), F.lit(f"{c.name}_null")))
+        rules[f"{c.name}_null"] = F.col(c.name).isNull()
         if check_length and c.max_length is not None:
-            checks.append(F.when(F.char_length(F.col(c.name)) > c.max_length, F.lit(f"{c.name}_length")))
-    doubles = spec.double_measures()
-    if doubles:
-        nan = F.lit(False)
-        for m in doubles:
-            nan = nan | F.coalesce(F.isnan(F.col(m)), F.lit(False))
-        checks.append(F.when(nan, F.lit("measure_nan")))
-    rules = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    return df.withColumn("rule", F.explode(rules))
+            rules[f"{c.name}_length"] = F.coalesce(F.char_length(F.col(c.name)) > c.max_length, F.lit(False))
+    if spec.double_measures():
+        rules["measure_nan"] = any_of([F.coalesce(F.isnan(F.col(m)), F.lit(False)) for m in spec.double_measures()])
+    return rules
+
 
+def violations(df: DataFrame, spec: TableSpec, *, check_length: bool = True) -> DataFrame:
+    """Rule violations per row, exploded: one row per (input row, broken rule). The input is not changed."""
+    told = [F.when(broken, F.lit(rule)) for rule, broken in broken_rules(spec, check_length=check_length).items()]
+    return df.withColumn("rule", F.explode(F.array_compact(F.array(*told))))

@@ -29,6 +29,8 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("ended_at", T.TimestampType()),
         T.StructField("duration_s", T.DoubleType()),
         T.StructField("error", T.StringType()),
+        T.StructField("rows_quarantined", T.LongType()),
+        T.StructField("violations", T.MapType(T.StringType(), T.LongType())),
     ]
 )
 
@@ -43,6 +45,8 @@ class AuditRecord:
     rows_updated: int | None = None
     ended_at: dt.datetime | None = None
     error: str | None = None
+    rows_quarantined: int | None = None
+    violations: dict[str, int] | None = None
 
     def as_row(self) -> Row:
         ended = self.ended_at or dt.datetime.now(dt.timezone.utc)
@@ -56,6 +60,8 @@ class AuditRecord:
             ended_at=ended,
             duration_s=(ended - self.started_at).total_seconds(),
             error=self.error,
+            rows_quarantined=self.rows_quarantined,
+            violations=self.violations,
         )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..feeds import bronze_table_name
 from ..functions.columns import any_key_null
+from ..operators.contract import broken_rules
 from ..operators.resolve import current_state, normalized, resolve_keys, settle_files
 from ..sources.csv_lines import read_csv_files
 from ..sources.releases import Releases
@@ -57,6 +58,13 @@ def quarantine_rows(rows: DataFrame, spec: TableSpec, feed: str | None = None) -
     return nulls.unionByName(_set_aside(conflicting.select(*whole).distinct(), spec, feed, "conflicting_duplicate"))
 
 
+def quarantine(warehouse: Warehouse, rows: DataFrame, spec: TableSpec) -> int:
+    """Append the rows that cannot be loaded to the quarantine table; returns how many."""
+    counted = Observation()
+    warehouse.append(quarantine_rows(rows, spec).observe(counted, F.count(F.lit(1)).alias("n")), QUARANTINE_TABLE)
+    return counted.get["n"]
+
+
 @dataclass
 class LoadResult:
     table: str
@@ -84,7 +92,8 @@ def load_bronze(
     with conflicting rows in a file are quarantined.  A missing or empty
     target (or ``force_full``) is overwritten, rows and schema; otherwise the
     rows are upserted by key, updating the spec's update list and inserting
-    every column.  Appends one audit row, also on failure.
+    every column.  Appends one audit row, also on failure; it tells how many rows break each rule of the
+    feed's contract.
     """
     table = table or bronze_table_name(spec.name)
     keys = spec.key_names
@@ -93,10 +102,12 @@ def load_bronze(
             warehouse.declare(table, spec.schema(), spec.partition_by)
         inp = rows.where(F.col("edition").isin(*editions))
         seen = Observation()
-        inp = inp.observe(seen, F.count(F.lit(1)).alias("rows_read"))
+        # The rules are counted while the load reads its rows, not by another scan.
+        broken = broken_rules(spec)
+        inp = inp.observe(seen, F.count(F.lit(1)).alias("rows_read"), *[F.count_if(c).alias(rule) for rule, c in broken.items()])
         state = current_state(inp, spec, editions=editions)
         if write_quarantine:
-            warehouse.append(quarantine_rows(rows.where(F.col("edition").isin(*editions)), spec), QUARANTINE_TABLE)
+            rec.rows_quarantined = quarantine(warehouse, rows.where(F.col("edition").isin(*editions)), spec)
         if force_full or warehouse.is_empty(table):
             wrote = Observation()
             out = state.observe(
@@ -120,8 +131,9 @@ def load_bronze(
             staged.cleanup()
             inserted, updated, mode = c["inserted"], c["updated"], "merge"
         rec.rows_read = seen.get["rows_read"]
+        rec.violations = {rule: seen.get[rule] for rule in broken}
         rec.rows_inserted, rec.rows_updated = inserted, updated
-    return LoadResult(table, rec.rows_read, inserted, updated, mode=mode)
+    return LoadResult(table, rec.rows_read, inserted, updated, rec.rows_quarantined or 0, mode)
 
 
 def load_csv(

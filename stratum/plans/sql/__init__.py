@@ -6,6 +6,7 @@ names and returns the rows the job of the same name must return.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -16,6 +17,8 @@ SAME_RESULT = {
     "silver_incremental_build": "silver_wide",
     "load_or_merge_missing": "silver_wide",
     "overwrite_external": "silver_wide",
+    "streaming_silver": "silver_wide",
+    "refresh_resume": "refresh_atomic_publish",
     "bronze_full_reload": "bronze_epidemiology",
     "scan_by_path": "bronze_epidemiology",
     "export_roundtrip": "bronze_epidemiology",
@@ -33,8 +36,9 @@ def reference_sql() -> dict[str, str]:
     texts = {f.name.removesuffix(".sql"): f.read_text() for f in resources.files(__name__).iterdir() if f.name.endswith(".sql")}
     out = {}
     for job, text in texts.items():
-        for name in texts:
-            text = text.replace("{" + name + "}", "\n" + texts[name])
+        while parts := re.findall(r"\{([a-z_]+)\}", text):
+            for name in parts:
+                text = text.replace("{" + name + "}", "\n" + texts[name])
         if not job.startswith("_"):
             out[job] = text
     for job, same in SAME_RESULT.items():

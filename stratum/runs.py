@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from .feeds import DAILY_FEEDS, DIMENSION_FEEDS, EPIDEMIOLOGY, FEEDS, MOBILITY, SILVER, VACCINATIONS, bronze_table_name
 from .operators.contract import conform
 from .operators.resolve import bronze_state, current_state, newest_per_key, normalized, settle_files
-from .operators.upsert import ambiguous_matches, outcome_counts, upsert
+from .operators.upsert import AMBIGUOUS_MESSAGE, ambiguous_matches, outcome_counts, upsert
 from .plans import indicators, reports
 from .plans.audit import audit_log
-from .plans.bronze import load_bronze, load_or_merge, quarantine_rows, refresh_latest
+from .plans.bronze import QUARANTINE_TABLE, load_bronze, load_or_merge, quarantine_rows, refresh_latest
 from .plans.silver import SILVER_TABLE, build_silver, match_counts, silver_join
 from .plans.workspace import Workspace
 from .sources import csv_lines
@@ -288,11 +288,28 @@ def upsert_null_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_ambiguous_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Target keys that two or more latest epidemiology rows would update."""
+    """Target keys that two or more latest epidemiology rows would update.
+
+    If there are any, the upsert is attempted: it must fail and leave the table as it was.
+    """
+    wh, spec, table = Workspace.fresh(spark, "ambiguous").warehouse, EPIDEMIOLOGY, bronze_table_name("epidemiology")
     rows = read_table(spark, folder, "epidemiology")
-    target = bronze_state(rows, EPIDEMIOLOGY, with_refresh=False)
+    load_bronze(wh, rows, spec, write_quarantine=False)
     source = rows.where(F.col("edition") == "latest")
-    return ambiguous_matches(target, source, EPIDEMIOLOGY.key_names)
+    found = ambiguous_matches(wh.read(table), source, spec.key_names)
+    if not found.isEmpty():
+        held = lambda: wh.read(table).agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*spec.column_names))).first()
+        before = held()
+        try:
+            wh.merge(table, source, spec.key_names, partition_by=spec.partition_by, columns=spec.column_names)
+        except Exception as error:
+            if AMBIGUOUS_MESSAGE not in str(error):
+                raise
+        else:
+            raise RuntimeError("an ambiguous upsert was accepted")
+        if held() != before:
+            raise RuntimeError("a refused upsert changed its table")
+    return found
 
 
 def merge_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,16 +411,11 @@ def column_contract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bad_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantined rows of all six feeds with the reason, written to a quarantine table and read back."""
-    ws = Workspace.fresh(spark, "quarantine")
-    wh = ws.warehouse
-    rows = read_feeds(spark, folder)
-    frames = [quarantine_rows(df, FEEDS[f]) for f, df in rows.items()]
-    q = frames[0]
-    for f in frames[1:]:
-        q = q.unionByName(f)
-    wh.overwrite(q, "quarantine")
-    return wh.read("quarantine", ["feed", "file_id", "date", "location_key", "reason"])
+    """All files of the six feeds loaded; the rows that could not be, with the reason, from the quarantine table."""
+    wh = Workspace.fresh(spark, "quarantine").warehouse
+    for feed, rows in read_feeds(spark, folder).items():
+        load_bronze(wh, rows, FEEDS[feed], editions=("full", "latest"))
+    return wh.read(QUARANTINE_TABLE, ["feed", "file_id", "date", "location_key", "reason"])
 
 
 # -- raw files ----------------------------------------------------------------------------
@@ -423,11 +435,11 @@ def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """All raw files of the six feeds parsed in one job; one summary row per file."""
-    lines, files = _raw_lines(spark, folder)
-    rows = csv_lines.cells_by_name(lines).join(files.select("file_id", "feed"), "file_id")
-    valid = F.coalesce(*[F.when(F.col("feed") == feed, csv_lines.is_valid(FEEDS[feed])) for feed in ALL_FEEDS])
-    per_file = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("data_lines"), F.count_if(valid).alias("valid_rows"))
+    """All raw files of the six feeds read into one typed frame per feed; one summary row per file."""
+    _, files = _raw_lines(spark, folder)
+    frames = {feed: csv_lines.parse_lines(_raw_lines(spark, folder, feed)[0], FEEDS[feed]) for feed in ALL_FEEDS}
+    counts = F.count(F.lit(1)).alias("data_lines"), F.count_if("valid").alias("valid_rows")
+    per_file = reduce(DataFrame.unionByName, [frame.groupBy("file_id").agg(*counts) for frame in frames.values()])
     out = files.select("file_id", "feed").join(per_file, "file_id", "left")
     return out.select(
         "file_id", "feed",
@@ -642,7 +654,7 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace.fresh(spark, "audit")
     wh = ws.warehouse
     _layered(spark, folder, wh, ws)
-    return audit_log(wh)
+    return audit_log(wh).drop("rows_quarantined", "violations")
 
 
 def layered_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
