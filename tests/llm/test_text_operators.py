@@ -223,3 +223,12 @@ def test_quality_is_learned(spark, empty):
     none = quality_classifier.quality_report(docs, labels.limit(0))
     assert {round(x.score, 6) for x in none.collect()} == {0.5}
     assert quality_classifier.quality_report(empty, labels).count() == 0
+
+
+def test_web_tokens_are_found_in_linear_time(spark, tmp_path):
+    # Strings made up for the test that look like signed tokens.
+    token = "eyJ" + "a" * 20 + "." + "b" * 20 + "." + "c" * 20
+    texts = ["eyJ" * 300_000, "x " + token, "x" + token, token.replace(".", "..")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = secret_scan.scan_versions(docs, str(tmp_path / "ledger")).where("size(secrets) > 0").collect()
+    assert [(r.doc_id, r.secrets[0].kind, r.secrets[0].start) for r in found] == [(1, "web_token", 2)]
