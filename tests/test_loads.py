@@ -180,3 +180,12 @@ def test_csv_files_load_by_column_name(spark, tmp_path):
     assert reasons == [("bad_cell", "AA"), ("bad_cell", "DD"), ("null_key", "BB")]
     assert load_csv(wh, str(tmp_path / "2022-04-01.csv"), EPIDEMIOLOGY).mode == "merge"
     assert held(wh) == {(day(0), "AA", 1), (day(1), "AA", 2), (day(1), "CC", 4)}
+
+
+def test_each_broken_rule_is_counted_during_the_load(spark):
+    wh = Workspace.fresh(spark, "rules").warehouse
+    rows = [(1, day(1), "AA", 1), (1, None, "AA", 1), (1, day(2), None, 1), (1, day(2), None, 2), (1, day(1), "AA_BBB_00001", 1)]
+    result = load_bronze(wh, delivered(spark, rows), EPIDEMIOLOGY)
+    logged = audit_log(wh).first()
+    assert logged.violations == {"date_null": 1, "location_key_null": 2, "location_key_length": 1}
+    assert result.rows_quarantined == logged.rows_quarantined == 3 and logged.rows_read == 5
