@@ -9,6 +9,7 @@ session's checkpoint directory and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,13 +19,13 @@ from .feeds import DAILY_FEEDS, DIMENSION_FEEDS, EPIDEMIOLOGY, FEEDS, MOBILITY,
 from .operators.contract import conform
 from .operators.resolve import bronze_state, current_state, newest_per_key, normalized, settle_files
 from .operators.upsert import AMBIGUOUS_MESSAGE, ambiguous_matches, outcome_counts, upsert
-from .plans import indicators, reports
+from .plans import forecast, indicators, reports, vintages
 from .plans.audit import audit_log
 from .plans.bronze import QUARANTINE_TABLE, load_bronze, load_or_merge, quarantine_rows, refresh_latest
 from .plans.silver import SILVER_TABLE, build_silver, match_counts, silver_join
 from .plans.workspace import Workspace
 from .sources import csv_lines
-from .sources.export import export
+from .sources.export import export, must_refuse, release_csv
 from .sources.parsed import read_feeds, read_table
 from .sources.releases import Releases
 
@@ -111,12 +112,21 @@ def silver_export(spark: SparkSession, folder: str) -> DataFrame:
     result = silver_join(_states(spark, folder))
     target = ws.path("export", "silver_aggregated")
     back = export(result, target)
-    try:
-        export(result, target, read_back=False)
-    except Exception:
-        pass
-    else:
-        raise RuntimeError("default-mode export overwrote an existing target")
+    must_refuse(lambda: export(result, target, read_back=False))
+    return back
+
+
+def silver_csv_release(spark: SparkSession, folder: str) -> DataFrame:
+    """The silver rows released as CSV files by country, read back from those files.
+
+    A second release to the same target must fail and leave it as it was.
+    """
+    silver = _silver(spark, folder)
+    country = indicators.country_of(F.col("location_key"))
+    rows = silver.select(country.alias("country"), *silver.columns)
+    target = Workspace.fresh(spark, "csv_release").path("silver")
+    back = release_csv(rows, target, country)
+    must_refuse(lambda: release_csv(rows, target, country))
     return back
 
 
@@ -171,6 +181,11 @@ def subdivision_totals_check(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.subdivision_totals_check(_states(spark, folder, ["epidemiology"])["epidemiology"])
 
 
+def case_forecast(spark: SparkSession, folder: str, cutoff: datetime.date = datetime.date(2022, 9, 3)) -> DataFrame:
+    """Each location's daily new cases two weeks ahead of a cut-off date, beside those reported."""
+    return forecast.case_forecast(_states(spark, folder, ["epidemiology"])["epidemiology"], cutoff)
+
+
 # -- resolution and history --------------------------------------------------------
 
 def last_load_wins_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,6 +209,11 @@ def dimension_changes(spark: SparkSession, folder: str) -> DataFrame:
     return frames[0].unionByName(frames[1])
 
 
+def case_count_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases and deaths of each country, level and date, as known after each delivery day."""
+    return vintages.case_count_vintages(read_table(spark, folder, "epidemiology"))
+
+
 def change_data_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Change feed of the latest epidemiology files applied onto the full-edition bronze table.
 
@@ -582,12 +602,7 @@ def export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     rows = wh.read(bronze_table_name("epidemiology"), EPIDEMIOLOGY.column_names)
     target = ws.path("export", "epidemiology")
     first = export(rows, target).count()
-    try:
-        export(rows, target, read_back=False)
-    except Exception:
-        pass
-    else:
-        raise RuntimeError("default-mode export overwrote an existing target")
+    must_refuse(lambda: export(rows, target, read_back=False))
     if export(rows, target, mode="append").count() != 2 * first:
         raise RuntimeError("append did not add every row")
     back = export(rows, target, mode="overwrite")
