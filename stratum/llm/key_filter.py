@@ -27,7 +27,12 @@ def perhaps_among(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
     return _matched(rows, keys, on, "left_semi")
 
 
+def parted(rows: DataFrame, keys: DataFrame, *on: str) -> tuple[DataFrame, DataFrame]:
+    """All rows in two parts: those whose columns ``on`` are not in ``keys`` for certain, and the others."""
+    return _matched(rows, keys, on, "left_anti"), perhaps_among(rows, keys, *on)
+
+
 def without(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
     """The rows whose columns ``on`` are not found in ``keys``, exactly. NULL equals nothing."""
-    suspects = perhaps_among(rows, keys, *on).join(keys.select(*on), list(on), "left_anti")
-    return _matched(rows, keys, on, "left_anti").unionByName(suspects)
+    certain, suspects = parted(rows, keys, *on)
+    return certain.unionByName(suspects.join(keys.select(*on), list(on), "left_anti"))

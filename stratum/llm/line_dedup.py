@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .frames import annotate, map_batches, texts_of, written
+from .key_filter import parted
 
 SPACE = b" \t\n\x0b\x0c\r"
 BITS_PER_LINE = 16
@@ -130,9 +131,13 @@ def dedup_lines(
     """
     twice = _repeated_lines_filter(docs, doc_id, text, shortest, max_bits)
     suspects = written(_suspects(docs, doc_id, text, shortest, twice), "repeated-lines")
+    # Written, so that a line found in very many documents need not meet all of them in the task that counted it.
     first = suspects.groupBy("line").agg(F.min("owner").alias("first"), F.max("owner").alias("last")).where("first < last")
-    dropped = suspects.join(first, "line").where("owner > first").groupBy(F.col("owner").alias("_line_owner")).agg(F.collect_set("line").alias("_dropped_lines"))
-    joined = docs.join(dropped, docs[doc_id] == dropped["_line_owner"], "left").drop("_line_owner")
+    repeats = suspects.join(written(first.select("line", "first"), "first-documents"), "line").where("owner > first")
+    dropped = written(repeats.groupBy(F.col("owner").alias(doc_id)).agg(F.collect_set("line").alias("_dropped_lines")), "dropped-lines")
+    # Texts that lose no line are not shuffled.
+    whole, suspected = parted(docs, dropped, doc_id)
+    joined = whole.withColumn("_dropped_lines", F.lit(None).cast("array<binary>")).unionByName(suspected.join(dropped, doc_id, "left"))
 
     def start():
         def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
