@@ -13,13 +13,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the columns ``a`` and ``b``. Each round first ties the larger neighbours of every
     node to its smallest neighbour, then the node and its smaller neighbours. The number of
-    rounds grows with the logarithm of the longest path; no round needs a node's neighbours together.
+    rounds grows with the logarithm of the longest path; no round needs a node's neighbours together:
+    the smallest neighbours are written before edges are joined with them, so Spark can share out a large node.
     """
     ends = F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")
     edges, before = written(edges.where("a <> b").select(*ends).distinct(), "edges"), None
     while True:
         both = edges.unionByName(edges.select(F.col("high").alias("low"), F.col("low").alias("high")))
         least = both.groupBy(F.col("low").alias("node")).agg(F.min("high").alias("least")).select("node", F.least("node", "least").alias("least"))
+        least = written(least, "smallest-neighbours")
         edges = both.where("high > low").join(least, F.col("low") == F.col("node")).select(F.col("least").alias("low"), "high").distinct()
         least = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
         tied = edges.join(least, F.col("high") == F.col("node")).select(F.col("least").alias("to"), F.explode(F.array("low", "high")).alias("end"))

@@ -244,10 +244,11 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     rows = docs.select(F.col(doc_id).cast("bigint").alias("owner"), F.col(text).alias("text"))
     sets = written(_prefixes(rows, "text", words, percent, classes).select("owner", "n_shingles", "digest", "prefix", "parity"), "shingle-prefixes")
 
-    # One document stands for all with the same set.
+    # One document stands for all with the same set. The first ones are written, so that the copies of a very
+    # common text need not meet in the task that counted them.
     filled = sets.where("n_shingles > 0 AND owner IS NOT NULL").select("owner", "digest")
     equal = filled.groupBy("digest").agg(F.min("owner").alias("first"), F.max("owner").alias("last")).where("first < last")
-    copies = written(filled.join(equal, "digest").where("owner > first").select("owner", "digest", "first"), "equal-sets")
+    copies = written(filled.join(written(equal.select("digest", "first"), "first-copies"), "digest").where("owner > first").select("owner", "digest", "first"), "equal-sets")
     single = without(sets.where("n_shingles > 0 AND owner IS NOT NULL"), copies, "owner", "digest")
     stars = written(_candidates(single, percent), "similar-stars")
     linked = F.expr(f"apart * {100 + percent} <= (n + n_leader) * {100 - percent}")
