@@ -8,7 +8,8 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..plans.workspace import shared_root
@@ -66,6 +67,18 @@ def annotate(
     return map_batches(docs, run, schema)
 
 
+def lowest(rows: DataFrame, size: int, total: int, mark: Column, *keys: str) -> DataFrame:
+    """The ``size`` of about ``total`` rows with the lowest ``mark``, a 64-bit hash; ``keys`` order equal marks.
+
+    Rows above a mark that somewhat more than ``size`` rows should stay under are dropped where they are read,
+    so that one task doesn't gather the more of them the larger the table. Where marks repeat much, a few
+    rows less may be left.
+    """
+    share = (1.1 * size + 100) / max(total, 1)
+    low = rows.where(mark <= F.lit(int(share * 2**64) - 2**63)) if share < 1 else rows
+    return low.orderBy(mark, *keys).limit(size)
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write a table to a new folder in the shared checkpoint folder and read it back.
 

@@ -30,24 +30,25 @@ _NEXT = """array_min(transform(a.sources, (s, i) -> if(s.left > 0,
 _DONE = """named_struct('part', s.part, 'step', s.step, 'more', s.more, 'start', s.due,
     'due', s.due + s.step + if(s.rest + s.more >= s.part, 1L, 0L), 'rest', (s.rest + s.more) % s.part, 'left', s.left - 1L)"""
 #: Blocks are planned in runs, as adding to an array copies it.
-_RUN = f"""aggregate(sequence(1L, least(1000L, blocks - run * 1000L)), named_struct('slot', b.slot, 'sources', b.sources, 'plan', array(named_struct('i', -1, 'slot', -1L))), (a, n) ->
+_RUN = f"""aggregate(sequence(1L, least(1000L, blocks - run * 1000L)), named_struct('slot', b.slot, 'sources', b.sources, 'plan', array(named_struct('i', -1, 'nth', -1L, 'slot', -1L))), (a, n) ->
     transform(array({_NEXT}), next -> named_struct('slot', next.slot + 1L, 'sources', transform(a.sources, (s, i) -> if(i = next.i, {_DONE}, s)),
-        'plan', a.plan || array(named_struct('i', next.i, 'slot', next.slot))))[0])"""
-_PLAN = f"""aggregate(sequence(0L, (blocks - 1L) div 1000L), named_struct('slot', 0L, 'sources', {_SOURCES}, 'plans', array(array(named_struct('i', -1, 'slot', -1L)))), (b, run) ->
+        'plan', a.plan || array(named_struct('i', next.i, 'nth', listed[next.i].blocks - a.sources[next.i].left, 'slot', next.slot))))[0])"""
+_PLAN = f"""aggregate(sequence(0L, (blocks - 1L) div 1000L), named_struct('slot', 0L, 'sources', {_SOURCES}, 'plans', array(array(named_struct('i', -1, 'nth', -1L, 'slot', -1L)))), (b, run) ->
     transform(array({_RUN}), a -> named_struct('slot', a.slot, 'sources', a.sources, 'plans', b.plans || array(a.plan)))[0]).plans"""
 
 
 def plan_slots(sources: DataFrame) -> DataFrame:
-    """The slots, from 0, of each source's blocks in order: ``source``, ``slots``.
+    """The slot, from 0, of each block: ``source``, ``nth`` (the block's number in its source, from 0) and ``slot``.
 
     ``sources`` has one row with ``source``, a positive ``weight`` and the number of ``blocks``, at
-    least 1, for each source. What counts is the ratio of the weights.
+    least 1, for each source. What counts is the ratio of the weights. As each choice depends on those before,
+    one task makes them all, in about 0.1 ms a block: choose blocks so large that there are at most some millions.
     """
     row = F.struct("source", F.col("weight").cast("double").alias("weight"), F.col("blocks").cast("bigint").alias("blocks"))
     listed = sources.agg(F.sort_array(F.collect_list(row)).alias("listed"), F.sum("blocks").cast("bigint").alias("blocks")).where("blocks > 0")
     runs = listed.selectExpr("listed", f"explode({_PLAN}) AS plan")
     taken = runs.selectExpr("listed.source AS names", "explode(plan) AS p").where("p.i >= 0")
-    return taken.groupBy(F.expr("names[p.i]").alias("source")).agg(F.sort_array(F.collect_list("p.slot")).alias("slots"))
+    return taken.selectExpr("names[p.i] AS source", "p.nth", "p.slot")
 
 
 def mix_sources(
@@ -75,18 +76,23 @@ def mix_sources(
     )
     totals = rows.groupBy("source", "part").agg(F.sum("size").alias("total"))
     before = F.coalesce(F.sum("total").over(Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    offsets = totals.select(F.col("source").alias("s"), F.col("part").alias("p"), before.alias("offset"))
+    offsets = totals.select("source", "part", "total", before.alias("offset"))
     within = Window.partitionBy("source", "part").orderBy("mix_order").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    placed = placed.join(offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
-    block = F.floor((F.col("before") + F.col("offset")) / F.lit(block_size))
     amounts = totals.groupBy(F.col("source").alias("s")).agg(F.sum("total").alias("amount"))
     # One block more than full ones: a document of size 0 may begin where the last one ends.
     blocks = (F.floor(F.col("amount") / block_size) + 1).alias("blocks")
     sources = weights.where("weight > 0").join(amounts, F.col("source").eqNullSafe(F.col("s"))).select("source", "weight", blocks)
-    plan = F.broadcast(plan_slots(sources).withColumnRenamed("source", "planned"))  # one row for each weight
-    slot = F.try_element_at("slots", (block + 1).cast("int"))
-    return placed.join(plan, F.col("source").eqNullSafe(F.col("planned")), "left").select("row.*", slot.alias("mix_slot"), "mix_order")
+    # Each group of documents lies in a few blocks that follow each other; only their slots meet its documents.
+    plan = plan_slots(sources).withColumnRenamed("source", "planned")
+    block = lambda place: F.floor(place / F.lit(block_size))
+    crossed = offsets.withColumn("block", F.explode(F.sequence(block(F.col("offset")), block(F.col("offset") + F.col("total")))))
+    crossed = crossed.join(plan, F.col("source").eqNullSafe(F.col("planned")) & (F.col("block") == F.col("nth")), "left")
+    slots = F.sort_array(F.collect_list("slot")).alias("slots")
+    groups_slots = crossed.groupBy(F.col("source").alias("s"), F.col("part").alias("p")).agg(F.first("offset").alias("offset"), slots)
+    placed = placed.join(groups_slots, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
+    slot = F.try_element_at("slots", (block(F.col("before") + F.col("offset")) - block(F.col("offset")) + 1).cast("int"))
+    return placed.select("row.*", slot.alias("mix_slot"), "mix_order")
 
 
 def tempered_weights(docs: DataFrame, *, source: str = "source", size: Column | None = None, power: float = 0.7) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import annotate, map_batches, texts_of, written
+from .frames import annotate, lowest, map_batches, texts_of, written
 from .shingles import mix
 
 #: Words, and runs of signs between them.
@@ -181,8 +181,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id",
     rows = docs.select(F.col(doc_id).alias("owner"), F.col(text).alias("text"))
     vectors = written(document_vectors(rows, fit_word_vectors(rows)).select("owner", "vector"), "document-vectors")
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("labelled"), F.col(label).cast("int").alias("label"))
-    sample = vectors.join(known, F.col("owner") == F.col("labelled")).orderBy(F.xxhash64("owner"), "owner", "label").limit(train_rows)
-    told = sample.select("vector", "label").toArrow()
+    matched = vectors.join(known, F.col("owner") == F.col("labelled"))
+    told = lowest(matched, train_rows, matched.count(), F.xxhash64("owner"), "owner", "label").select("vector", "label").toArrow()
     x = np.array(told.column("vector").combine_chunks().flatten(), np.float32).reshape(-1, 2 * DIMENSIONS)
     model = fit_network(x, np.array(told.column("label"), np.int64))
 

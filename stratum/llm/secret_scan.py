@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.workspace import shared_root
+from .frames import written
 
 
 @dataclass(frozen=True)
@@ -115,6 +116,8 @@ def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
     found = read_ledger(spark, ledger).select("content", current.alias("spans")).where("size(spans) > 0")
     found = found.groupBy("content").agg(F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"))
     found = found.withColumn("kinds", F.array(*[F.lit(r.kind) for r in rules])).select("content", F.sort_array(place).alias("secrets"))
+    # Written first: Spark can then share out the copies of one text among tasks, or broadcast the findings if few.
+    found = written(found, "secrets-found")
     none = F.array().cast("array<struct<start:bigint,nth:bigint,end:bigint,kind:string>>")
     return versions_now.join(found, "content", "left").select(F.col("version").alias(version_id), F.coalesce("secrets", none).alias("secrets"))
 

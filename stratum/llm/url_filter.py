@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import written
+from .frames import lowest, written
 
 FEATURES = ("length", "host_length", "depth", "labels", "digit_ratio", "host_digit_ratio", "entropy", "hyphens", "parameters", "query_length", "suffix_blocked", "suffix_seen")
 
@@ -95,7 +95,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES, *, page_id: s
         joined = df.join(suffixes, F.col("suffix") == F.col("known_suffix"), "left")
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(joined.fillna({"suffix_blocked": 0.5, "suffix_seen": 0.0}))
 
-    sample = labelled.dropDuplicates(["url"]).orderBy(F.xxhash64("url", F.lit(seed)), "url").limit(train_rows)
+    distinct = labelled.dropDuplicates(["url"])
+    sample = lowest(distinct, train_rows, distinct.count(), F.xxhash64("url", F.lit(seed)), "url")
     sample = written(complete(sample).select("features", "label").coalesce(1), "url-sample")
     labels = [r[0] for r in sample.select("label").distinct().collect()]
     if len(labels) == 2:

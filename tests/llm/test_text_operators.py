@@ -185,7 +185,11 @@ def test_secrets_and_ledger(spark, tmp_path, empty):
 def test_mix_deviates_by_less_than_a_block(spark, docs, empty):
     def plan_of(weights, blocks):
         table = spark.createDataFrame(list(zip(range(len(weights)), map(float, weights), blocks)), "source int, weight double, blocks bigint")
-        return [r.slots for r in mixing.plan_slots(table).orderBy("source").collect()]
+        found = {}
+        for r in mixing.plan_slots(table).orderBy("source", "nth").collect():
+            assert r.nth == len(found.setdefault(r.source, []))
+            found[r.source].append(r.slot)
+        return list(found.values())
 
     cases = [([0.5, 3.1 / 10, 0.19], 100), ([202.9, *[797.1 / 19] * 19], 5000), ([0.1, 333.3, 666.6], 20_000), ([1e-9, 2 / 3, 1 / 3], 3000)]
     for weights, last in cases:
