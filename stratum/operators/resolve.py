@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..feeds import FILE_COLUMNS
 from ..functions.columns import all_of, any_key_null, delivery_order, no_key_null, with_nan_as_null
 from ..spec import TableSpec
 
@@ -37,21 +38,8 @@ def null_key_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.where(any_key_null(keys))
 
 
-def settle_files(
-    rows: DataFrame,
-    keys: list[str],
-    measures: list[str],
-    file_columns: tuple[str, ...] = ("file_id", "edition", "delivered_at"),
-) -> tuple[DataFrame, DataFrame]:
-    """Reduce each file to at most one row per key.
-
-    Returns ``(applied, conflicts)``.  ``applied`` has one row per
-    ``(file, key)`` whose rows in that file are all equal (NULL equal to
-    NULL), with the file columns, the keys, the measures and ``rows_in_file``.
-    ``conflicts`` lists the ``(file, key)`` pairs whose rows differ, with
-    their ``rows_in_file``.  Rows with
-    a NULL key part appear in neither; see :func:`null_key_rows`.
-    """
+def file_keys(rows: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """One row per ``(file, key)``, for :func:`split_settled`; write it first if both of its parts are needed."""
     aggs = [F.count(F.lit(1)).alias("rows_in_file")]
     for i, m in enumerate(measures):
         aggs += [
@@ -59,7 +47,7 @@ def settle_files(
             F.max(m).alias(f"_hi{i}"),
             F.count(m).alias(f"_nn{i}"),
         ]
-    grouped = rows.where(no_key_null(keys)).groupBy(*file_columns, *keys).agg(*aggs)
+    grouped = rows.where(no_key_null(keys)).groupBy(*FILE_COLUMNS, *keys).agg(*aggs)
     n = F.col("rows_in_file")
     uniform = all_of(
         [
@@ -67,12 +55,28 @@ def settle_files(
             for i in range(len(measures))
         ]
     )
-    grouped = grouped.withColumn("_uniform", uniform)
-    applied = grouped.where(F.col("_uniform")).select(
-        *file_columns, *keys, *[F.col(f"_lo{i}").alias(m) for i, m in enumerate(measures)], "rows_in_file"
+    return grouped.select(
+        *FILE_COLUMNS, *keys, *[F.col(f"_lo{i}").alias(m) for i, m in enumerate(measures)], "rows_in_file", uniform.alias("_uniform")
     )
-    conflicts = grouped.where(~F.col("_uniform")).select(*file_columns, *keys, "rows_in_file")
-    return applied, conflicts
+
+
+def split_settled(grouped: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The two parts of :func:`file_keys` that :func:`settle_files` returns."""
+    conflicts = grouped.where(~F.col("_uniform")).select(*FILE_COLUMNS, *keys, "rows_in_file")
+    return grouped.where(F.col("_uniform")).drop("_uniform"), conflicts
+
+
+def settle_files(rows: DataFrame, keys: list[str], measures: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Reduce each file to at most one row per key.
+
+    Returns ``(applied, conflicts)``.  ``applied`` has one row per
+    ``(file, key)`` whose rows in that file are all equal (NULL equal to
+    NULL), with the file columns, the keys, the measures and ``rows_in_file``.
+    ``conflicts`` lists the ``(file, key)`` pairs whose rows differ, with
+    their ``rows_in_file``.  Rows with
+    a NULL key part appear in neither; see :func:`null_key_rows`.
+    """
+    return split_settled(file_keys(rows, keys, measures), keys)
 
 
 def resolve_keys(
@@ -133,6 +137,11 @@ def current_state(
     """
     rows = normalized(rows.where(F.col("edition").isin(*editions)), spec)
     applied, _ = settle_files(rows, spec.key_names, spec.measure_names)
+    return state_of(applied, spec, full_first=full_first, kept_from=kept_from)
+
+
+def state_of(applied: DataFrame, spec: TableSpec, *, full_first: bool = False, kept_from: str | None = None) -> DataFrame:
+    """:func:`current_state` of files that are settled already."""
     eligible = None if kept_from is None else (F.col("edition") == kept_from)
     resolved = resolve_keys(
         applied,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..feeds import bronze_table_name
 from ..functions.columns import any_key_null
 from ..operators.contract import broken_rules
-from ..operators.resolve import current_state, normalized, resolve_keys, settle_files
+from ..operators.resolve import file_keys, normalized, resolve_keys, settle_files, split_settled, state_of
 from ..sources.csv_lines import read_csv_files
 from ..sources.releases import Releases
 from ..sources.tables import StagedMerge, Warehouse
@@ -39,29 +39,40 @@ def _set_aside(rows: DataFrame, spec: TableSpec, feed: str, reason: str) -> Data
     )
 
 
-def quarantine_rows(rows: DataFrame, spec: TableSpec, feed: str | None = None) -> DataFrame:
+def _settle_once(warehouse: Warehouse, rows: DataFrame, spec: TableSpec) -> tuple[str, DataFrame, DataFrame]:
+    """Settle a feed's files and stage the result, as the load, its counts and the quarantine all use it.
+
+    Returns the staging path and what :func:`~stratum.operators.resolve.settle_files` returns.
+    """
+    path, grouped = warehouse.stage(file_keys(normalized(rows, spec), spec.key_names, spec.measure_names), f"{spec.name}_settled")
+    return path, *split_settled(grouped, spec.key_names)
+
+
+def quarantine_rows(rows: DataFrame, spec: TableSpec, feed: str | None = None, conflicts: DataFrame | None = None) -> DataFrame:
     """Rows of a feed that cannot be loaded, with the reason.
 
     ``null_key`` when a key part is NULL; otherwise ``conflicting_duplicate``
     when the row's file holds another row with the same key and a differing
     value.  One row per distinct quarantined row per file: feed, file_id,
     date (NULL for dimensions), location_key, reason.  NaN counts as NULL, so
-    NaN values alone never quarantine a row.
+    NaN values alone never quarantine a row.  ``conflicts`` are those of the
+    settled rows, if known.
     """
     feed = feed or spec.name
     rows = normalized(rows, spec)
     keys = spec.key_names
     whole = ["file_id", *keys, *spec.measure_names]
     nulls = _set_aside(rows.where(any_key_null(keys)).select(*whole).distinct(), spec, feed, "null_key")
-    _, conflicts = settle_files(rows, keys, spec.measure_names)
+    if conflicts is None:
+        _, conflicts = settle_files(rows, keys, spec.measure_names)
     conflicting = rows.join(conflicts.select("file_id", *keys), ["file_id", *keys], "left_semi")
     return nulls.unionByName(_set_aside(conflicting.select(*whole).distinct(), spec, feed, "conflicting_duplicate"))
 
 
-def quarantine(warehouse: Warehouse, rows: DataFrame, spec: TableSpec) -> int:
+def quarantine(warehouse: Warehouse, rows: DataFrame, spec: TableSpec, conflicts: DataFrame | None = None) -> int:
     """Append the rows that cannot be loaded to the quarantine table; returns how many."""
     counted = Observation()
-    warehouse.append(quarantine_rows(rows, spec).observe(counted, F.count(F.lit(1)).alias("n")), QUARANTINE_TABLE)
+    warehouse.append(quarantine_rows(rows, spec, conflicts=conflicts).observe(counted, F.count(F.lit(1)).alias("n")), QUARANTINE_TABLE)
     return counted.get["n"]
 
 
@@ -105,9 +116,10 @@ def load_bronze(
         # The rules are counted while the load reads its rows, not by another scan.
         broken = broken_rules(spec)
         inp = inp.observe(seen, F.count(F.lit(1)).alias("rows_read"), *[F.count_if(c).alias(rule) for rule, c in broken.items()])
-        state = current_state(inp, spec, editions=editions)
+        settled_path, applied, conflicts = _settle_once(warehouse, inp, spec)
+        state = state_of(applied, spec)
         if write_quarantine:
-            rec.rows_quarantined = quarantine(warehouse, rows.where(F.col("edition").isin(*editions)), spec)
+            rec.rows_quarantined = quarantine(warehouse, rows.where(F.col("edition").isin(*editions)), spec, conflicts)
         if force_full or warehouse.is_empty(table):
             wrote = Observation()
             out = state.observe(
@@ -130,6 +142,7 @@ def load_bronze(
             c = staged.counts("applied_rows")
             staged.cleanup()
             inserted, updated, mode = c["inserted"], c["updated"], "merge"
+        warehouse.remove_staged(settled_path)
         rec.rows_read = seen.get["rows_read"]
         rec.violations = {rule: seen.get[rule] for rule in broken}
         rec.rows_inserted, rec.rows_updated = inserted, updated
@@ -182,9 +195,11 @@ def load_or_merge(warehouse: Warehouse, df: DataFrame, table: str, spec: TableSp
 
 def stage_refresh(
     warehouse: Warehouse, rows: DataFrame, spec: TableSpec, *, table: str | None = None, target: DataFrame | None = None
-) -> tuple[StagedMerge, dict]:
+) -> tuple[StagedMerge, dict, DataFrame]:
     """Compute and stage one feed's latest-edition refresh, without publishing.
 
+    Returns the staged merge, its counts and the conflicts of the files, which can be read until the merge is cleaned up.
+
     Unless ``target`` is given, the table is opened by its storage directory and must exist.  A new key
     gets the keys and the refresh insert list, other measures NULL; an
     existing key takes the update list from its last applied row.
@@ -195,12 +210,12 @@ def stage_refresh(
             raise RuntimeError(f"refresh target {warehouse.name(table)} does not exist")
         target = warehouse.read_path(warehouse.location(table), spec.schema(), spec.partition_by)
     keys = spec.key_names
-    latest = normalized(rows.where(F.col("edition") == "latest"), spec)
+    latest = rows.where(F.col("edition") == "latest")
     seen = Observation()
     latest = latest.observe(
         seen, F.count(F.lit(1)).alias("rows_read"), F.count_if(any_key_null(keys)).alias("null_keys")
     )
-    applied, conflicts = settle_files(latest, keys, spec.measure_names)
+    settled_path, applied, conflicts = _settle_once(warehouse, latest, spec)
     source = resolve_keys(applied, keys, spec.updated, [])
     staged = warehouse.stage_merge(
         table,
@@ -213,12 +228,13 @@ def stage_refresh(
         carry=["applied_rows"],
         target=target,
     )
+    staged.extra_paths.append(settled_path)
     counts = staged.counts("applied_rows")
     set_aside = conflicts.agg(F.sum("rows_in_file")).first()[0] or 0
     m = seen.get
     counts["rows_read"] = m["rows_read"]
     counts["quarantined"] = int(m["null_keys"]) + int(set_aside)
-    return staged, counts
+    return staged, counts, conflicts
 
 
 def refresh_latest(
@@ -241,7 +257,7 @@ def refresh_latest(
     ``keep_touched`` the keys each feed inserted or updated are written next
     to the staged data (``touched_path``) for incremental downstream builds.
     """
-    staged: list[tuple[str, StagedMerge, dict]] = []
+    staged: list[tuple[str, StagedMerge, dict, DataFrame]] = []
     touched = {}
     outcomes = []
     release = releases.current() if releases else None
@@ -259,21 +275,21 @@ def refresh_latest(
             with ExitStack() as alone:
                 rec = (refresh if together else alone).enter_context(audited(warehouse, f"{job_prefix}{feed}"))
                 target = release.read(bronze_table_name(feed), specs[feed]) if release else None
-                sm, counts = stage_refresh(warehouse, rows, specs[feed], target=target)
+                sm, counts, conflicts = stage_refresh(warehouse, rows, specs[feed], target=target)
                 rec.rows_read, rec.rows_inserted, rec.rows_updated = counts["rows_read"], counts["inserted"], counts["updated"]
-                staged.append((feed, sm, counts))
+                staged.append((feed, sm, counts, conflicts))
                 if not together:
                     finish(feed, sm)
         if together:
-            for feed, sm, _ in staged:
+            for feed, sm, *_ in staged:
                 finish(feed, sm)
         if releases:
-            release = releases.publish({bronze_table_name(f): (sm.rows.select(*specs[f].column_names), specs[f]) for f, sm, _ in staged})
-        for feed, sm, _ in staged:
+            release = releases.publish({bronze_table_name(f): (sm.rows.select(*specs[f].column_names), specs[f]) for f, sm, *_ in staged})
+        for feed, sm, _, conflicts in staged:
             latest = feeds[feed].where(F.col("edition") == "latest")
-            warehouse.append(quarantine_rows(latest, specs[feed]), QUARANTINE_TABLE)
+            warehouse.append(quarantine_rows(latest, specs[feed], conflicts=conflicts), QUARANTINE_TABLE)
             sm.cleanup()
-    for feed, sm, counts in staged:
+    for feed, sm, counts, _ in staged:
         table = bronze_table_name(feed)
         after = (release.read(table, specs[feed]) if release else warehouse.read(table)).count()
         outcomes.append(
