@@ -1,13 +1,12 @@
 """Link documents whose sets of word shingles are alike, exactly, and find what is connected.
 
-Equal sets are taken together first. Shingles are then ordered from rare to frequent, so that two
-similar sets share a shingle among the first few of each: these prefixes make up the index. An
-index list keeps the position of its shingle in each set; sets in which it comes too late to leave
-enough common shingles for any size in the list are skipped.
+Equal sets are taken together first. Each other set is cut into parts by ranges of its shingles'
+hashes. Two similar sets differ in so few shingles that some of these parts must be equal. So sets
+are compared only if they share a number of whole parts, which unlike texts hardly ever do,
+however many there are. There are more parts than needed, so each set leaves out
+those that are likeliest in other texts: small ones and those of frequent shingles.
 
-Short lists yield their pairs. Each set has a bitmap with the parity of its shingles in every place;
-two bitmaps differ in no more places than the sets do, which rules most chance pairs out before
-any set is sent to another.
+Short lists of sets with an equal part yield their pairs.
 
 Within a long list, sets are not compared with each other but with one leader. What a set and the
 leader don't share (its difference) tells the rest: two sets differ by what their differences
@@ -35,7 +34,7 @@ SEGMENT = 1 << 18
 TEXT_CHARS = 1 << 22
 MEMBERS = 2000
 SHORT_LIST = 8
-PARITY_BITS = 1024
+RANK_BITS = 20
 
 
 def _in_parts(texts: list[str]):
@@ -53,7 +52,7 @@ def _in_parts(texts: list[str]):
 def frequency_classes(docs: DataFrame, text: str, words: int) -> np.ndarray:
     """For each of a fixed number of hash buckets, the rough logarithm of its shingles in all texts.
 
-    It only orders shingles: any order gives the same links, and this one leaves few sets in each list.
+    It only ranks parts of sets: any order gives the same links, and this one leaves few sets in each list.
     """
 
     def count(batches):
@@ -89,51 +88,73 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
 
 
-def _prefixes(docs: DataFrame, text: str, words: int, percent: int, classes: np.ndarray) -> DataFrame:
-    """Each document's number of shingles, a digest of its set, the set's rarest shingles and its parity bitmap."""
+def part_keys(found: np.ndarray, sums: np.ndarray, rarity: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Keys of parts of a set, and how many of them it shares at least with any other set that is similar enough.
+
+    ``found`` are its sorted shingles, ``sums`` and ``rarity`` running totals of their mixed hashes and of
+    how rare they are, from 0. The number of parts follows the larger set of a pair, in powers of two.
+    """
+    keys, least = [np.zeros(0, np.uint64)], 0
+    for level in range(len(found).bit_length(), (len(found) * 100 // percent).bit_length() + 1):
+        apart = 2 * ((1 << level) - 1) * (100 - percent) // (100 + percent)
+        if not apart:
+            continue  # only equal sets are similar
+        # With ``apart`` parts unlike, the first ``apart + shared`` of both sets, in any common order, have ``shared`` in common.
+        shared, parts = 1 + apart // 8, apart + 2 + apart // 4
+        least = min(least or shared, shared)
+        places = np.arange(1, parts + 1, dtype=np.uint64)
+        ends = np.append(np.searchsorted(found, places[:-1] * np.uint64(2**64 // parts)), len(found))
+        starts = np.append(0, ends[:-1])
+        content = mix(sums[ends] - sums[starts] + mix(places + np.uint64(level << 32)))
+        rank = (1 << RANK_BITS) - 1 - np.minimum(rarity[ends] - rarity[starts], (1 << RANK_BITS) - 1)
+        ranked = (rank.astype(np.uint64) << np.uint64(64 - RANK_BITS)) | (content >> np.uint64(RANK_BITS))
+        keys.append(np.partition(ranked, apart + shared - 1)[: apart + shared])
+    return np.concatenate(keys), least
+
+
+def _keyed_sets(docs: DataFrame, text: str, words: int, percent: int, classes: np.ndarray) -> DataFrame:
+    """Each document's number of shingles, a digest of its set, the keys of the set's parts and how many similar sets share."""
     kept = docs.sparkSession.sparkContext.broadcast(classes)
 
     def start():
-        order = kept.value
+        rare = int(kept.value.max()) + 1 - kept.value.astype(np.int16)
 
         def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-            sizes, digests, prefixes, parities = [], [], [], []
+            sizes, digests, keys, least = [], [], [], []
             for part in _in_parts(texts_of(batch, text)):
                 for found in shingle_sets(part, words):
-                    n = len(found)
-                    sizes.append(n)
-                    digests.append(np.array([mix(found).sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(~found))], np.uint64).tobytes())
-                    parity = np.bincount((found & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
-                    parities.append(np.packbits(parity.astype(np.uint8)).view(np.uint64))
-                    first = n - (percent * n + 99) // 100 + 1 if n else 0
-                    ranked = (order[found >> np.uint64(42)].astype(np.uint64) << np.uint64(56)) | (found >> np.uint64(8))
-                    prefixes.append(np.sort(np.partition(ranked, first - 1)[:first] if n else ranked))
-            return {"n_shingles": pa.array(sizes, pa.int64()), "digest": pa.array(digests, pa.binary()), "prefix": _lists(prefixes), "parity": _lists(parities)}
+                    sums = np.append(np.uint64(0), np.cumsum(mix(found), dtype=np.uint64))
+                    rarity = np.append(0, np.cumsum(rare[found >> np.uint64(42)], dtype=np.int64))
+                    sizes.append(len(found))
+                    digests.append(np.array([sums[-1], np.bitwise_xor.reduce(mix(~found))], np.uint64).tobytes())
+                    own, shared = part_keys(found, sums, rarity, percent)
+                    keys.append(own)
+                    least.append(shared)
+            return {"n_shingles": pa.array(sizes, pa.int64()), "digest": pa.array(digests, pa.binary()), "keys": _lists(keys), "least_shared": pa.array(least, pa.int32())}
 
         return compute
 
-    return annotate(docs, "n_shingles bigint, digest binary, prefix array<bigint>, parity array<bigint>", start)
+    return annotate(docs, "n_shingles bigint, digest binary, keys array<bigint>, least_shared int", start)
 
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets to compare: ``leader``, ``owner`` and whether other members of a long list depend on the pair."""
-    entries = sets.select("owner", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("position", "shingle"))
-    lists = entries.groupBy("shingle").agg(F.min("n").alias("smallest"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    # Common shingles of a pair are at least percent / (100 + percent) of both sizes together.
-    fits = F.expr(f"(n - position) * {100 + percent} >= {percent} * (n + greatest(smallest, n * {percent} / 100))")
-    inside = written(entries.join(lists, "shingle").where(fits).select("shingle", "owner", "n", "position", "sets"), "shingle-lists")
+    entries = sets.select("owner", F.col("n_shingles").alias("n"), F.col("least_shared").alias("least"), F.explode("keys").alias("key"))
+    lists = written(entries.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "shared-parts")
+    found = written(perhaps_among(entries, lists, "key").join(lists, "key"), "part-lists")
+    enough = found.groupBy("owner").agg(F.count(F.lit(1)).alias("shared"), F.min("least").alias("needed")).where("shared >= needed")
+    inside = written(found.join(enough.select("owner"), "owner", "left_semi"), "likely-lists")
 
+    # Similar sets without a long list in common share enough short ones.
     short = inside.where(F.col("sets") <= SHORT_LIST)
-    one, other = (short.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("owner", "n", "position")]) for k in "ab")
-    enough = F.expr(f"least(n_a - position_a, n_b - position_b) * {100 + percent} >= {percent} * (n_a + n_b)")
-    pairs = one.join(other, "shingle").where("owner_a < owner_b").where(enough).select("owner_a", "owner_b", "n_a", "n_b").distinct()
-    bits_a, bits_b = (sets.select(F.col("owner").alias(f"owner_{k}"), F.col("parity").alias(f"parity_{k}")) for k in "ab")
-    unlike = F.expr("aggregate(zip_with(parity_a, parity_b, (x, y) -> bit_count(x ^ y)), 0, (t, x) -> t + x)")
-    pairs = pairs.join(bits_a, "owner_a").join(bits_b, "owner_b").where(unlike * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+    one, other = (short.select("key", *[F.col(c).alias(f"{c}_{k}") for c in ("owner", "n", "least")]) for k in "ab")
+    near = F.expr(f"least(n_a, n_b) * 100 >= greatest(n_a, n_b) * {percent}")
+    pairs = one.join(other, "key").where("owner_a < owner_b").where(near).groupBy("owner_a", "owner_b")
+    pairs = pairs.agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("least_a", "least_b")).alias("needed")).where("shared >= needed")
 
     long = inside.where(F.col("sets") > SHORT_LIST)
-    leaders = long.groupBy("shingle").agg(F.min("owner").alias("leader"))
-    stars = long.join(leaders, "shingle").where("owner <> leader").select("leader", "owner", F.lit(True).alias("star"))
+    leaders = long.groupBy("key").agg(F.min("owner").alias("leader"))
+    stars = long.join(leaders, "key").where("owner <> leader").select("leader", "owner", F.lit(True).alias("star"))
     both = stars.unionByName(pairs.select(F.col("owner_a").alias("leader"), F.col("owner_b").alias("owner"), F.lit(False).alias("star")))
     return both.groupBy("leader", "owner").agg(F.max("star").alias("star"))
 
@@ -242,7 +263,7 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     """
     classes = frequency_classes(docs, text, words)
     rows = docs.select(F.col(doc_id).cast("bigint").alias("owner"), F.col(text).alias("text"))
-    sets = written(_prefixes(rows, "text", words, percent, classes).select("owner", "n_shingles", "digest", "prefix", "parity"), "shingle-prefixes")
+    sets = written(_keyed_sets(rows, "text", words, percent, classes).select("owner", "n_shingles", "digest", "keys", "least_shared"), "keyed-sets")
 
     # One document stands for all with the same set. The first ones are written, so that the copies of a very
     # common text need not meet in the task that counted them.

@@ -123,6 +123,24 @@ def test_similar_groups_equal_brute_force(spark, docs, empty, words, percent):
     assert jaccard_join.similar_groups(empty).count() == 0
 
 
+def test_unlike_texts_of_few_words_are_not_compared(spark, monkeypatch):
+    r, compared = random.Random(4), []
+    texts = [" ".join(r.choices("abcdefghijklmnopqrst", k=300)) for _ in range(400)]
+    texts += [t + " new end" for t in texts[:5]]  # near copies made up for the test
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+
+    def counted(df, label, write=jaccard_join.written):
+        made = write(df, label)
+        if label == "similar-stars":
+            compared.append(made.count())
+        return made
+
+    monkeypatch.setattr(jaccard_join, "written", counted)
+    got = {i: c for i, _, c in jaccard_join.similar_groups(rows).collect()}
+    assert got == {i: i - 400 if i >= 400 else i for i in range(405)}
+    assert compared == [5]
+
+
 def test_rows_without_partner(spark, monkeypatch):
     rows = spark.range(2000).select(F.col("id").alias("k"), (F.col("id") % 3).alias("m")).unionByName(spark.sql("SELECT CAST(NULL AS bigint) k, 1L m"))
     keys = rows.where("k % 7 = 0").select("k", F.lit(0).cast("bigint").alias("m"))
