@@ -92,11 +92,15 @@ def part_keys(found: np.ndarray, sums: np.ndarray, rarity: np.ndarray, percent:
     """Keys of parts of a set, and how many of them it shares at least with any other set that is similar enough.
 
     ``found`` are its sorted shingles, ``sums`` and ``rarity`` running totals of their mixed hashes and of
-    how rare they are, from 0. The number of parts follows the larger set of a pair, in powers of two.
+    how rare they are, from 0. The number of parts follows the larger set of a pair, in four steps for each doubling.
     """
     keys, least = [np.zeros(0, np.uint64)], 0
-    for level in range(len(found).bit_length(), (len(found) * 100 // percent).bit_length() + 1):
-        apart = 2 * ((1 << level) - 1) * (100 - percent) // (100 + percent)
+    size = len(found)
+    while 0 < size <= len(found) * 100 // percent:
+        step = 1 << max(0, size.bit_length() - 3)
+        most = size // step * step + step - 1
+        size = most + 1
+        apart = 2 * most * (100 - percent) // (100 + percent)
         if not apart:
             continue  # only equal sets are similar
         # With ``apart`` parts unlike, the first ``apart + shared`` of both sets, in any common order, have ``shared`` in common.
@@ -105,7 +109,7 @@ def part_keys(found: np.ndarray, sums: np.ndarray, rarity: np.ndarray, percent:
         places = np.arange(1, parts + 1, dtype=np.uint64)
         ends = np.append(np.searchsorted(found, places[:-1] * np.uint64(2**64 // parts)), len(found))
         starts = np.append(0, ends[:-1])
-        content = mix(sums[ends] - sums[starts] + mix(places + np.uint64(level << 32)))
+        content = mix(sums[ends] - sums[starts] + mix(places + np.uint64(most << 32)))
         rank = (1 << RANK_BITS) - 1 - np.minimum(rarity[ends] - rarity[starts], (1 << RANK_BITS) - 1)
         ranked = (rank.astype(np.uint64) << np.uint64(64 - RANK_BITS)) | (content >> np.uint64(RANK_BITS))
         keys.append(np.partition(ranked, apart + shared - 1)[: apart + shared])

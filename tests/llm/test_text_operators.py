@@ -123,6 +123,27 @@ def test_similar_groups_equal_brute_force(spark, docs, empty, words, percent):
     assert jaccard_join.similar_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_enough_parts_and_others_do_not(percent):
+    r = np.random.default_rng(percent)
+
+    def keys(found):
+        found = np.sort(found)
+        sums, rarity = (np.append(np.uint64(0), np.cumsum(x, dtype=np.uint64)) for x in (jaccard_join.mix(found), found % np.uint64(9) + np.uint64(1)))
+        own, least = jaccard_join.part_keys(found, sums, rarity.astype(np.int64), percent)
+        return set(own.tolist()), least
+
+    for n in [*range(1, 40), *range(500, 660, 5)]:
+        one, new = (r.integers(0, 2**64, n, np.uint64) for _ in range(2))
+        (own, least), (unlike, _) = keys(one), keys(new)
+        assert len(own & unlike) < max(least, 1)
+        for gone in range(n):
+            for more in {0, gone, n * 100 // percent - n}:
+                if (gone or more) and more <= n and 100 * (n - gone) >= percent * (n + more):
+                    other, needed = keys(np.append(one[gone:], new[:more]))
+                    assert len(own & other) >= min(least, needed) > 0
+
+
 def test_unlike_texts_of_few_words_are_not_compared(spark, monkeypatch):
     r, compared = random.Random(4), []
     texts = [" ".join(r.choices("abcdefghijklmnopqrst", k=300)) for _ in range(400)]
