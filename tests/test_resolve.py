@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from stratum.operators.joins import spine_join
 from stratum.operators.resolve import current_state, newest_per_key, settle_files
 from stratum.spec import ColumnSpec, TableSpec
 
@@ -73,3 +74,10 @@ def test_newest_per_key_leaves_out_conflicts(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     full = newest_per_key(df, SPEC, edition="full").collect()
     assert sorted((r.location_key, r.m1) for r in full) == [("NA", 7.0)]
+
+
+def test_rows_are_shuffled_once_and_never_broadcast(spark):
+    state = current_state(spark.createDataFrame(ROWS, SCHEMA), SPEC, editions=("full", "latest"))
+    joined = spine_join(state.select("date", "location_key"), [state.select("date", "location_key", "m1")], ["location_key", "date"])
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Broadcast" not in plan
