@@ -189,3 +189,21 @@ def test_each_broken_rule_is_counted_during_the_load(spark):
     logged = audit_log(wh).first()
     assert logged.violations == {"date_null": 1, "location_key_null": 2, "location_key_length": 1}
     assert result.rows_quarantined == logged.rows_quarantined == 3 and logged.rows_read == 5
+
+
+def test_merge_replaces_rows_of_keys_with_spaces(spark):
+    wh = Workspace.fresh(spark, "spaces").warehouse
+    keys = [" XH", "XH", "xa ", "a b", "it's", "a:b", "a%b"]
+    wh.overwrite(spark.createDataFrame([(k, 1, 1) for k in keys], "k string, d int, v int"), "t", ["k"])
+    newer = spark.createDataFrame([(k, 1, 2) for k in keys], "k string, d int, v int")
+    wh.merge("t", newer, ["d", "k"], partition_by=["k"], columns=["k", "d", "v"])
+    assert sorted(map(tuple, wh.read("t", ["k", "d", "v"]).collect())) == sorted((k, 1, 2) for k in keys)
+    assert wh.read_by_name("t", ["k"]).count() == len(keys)
+
+
+def test_rows_of_one_file_conflict_across_editions(spark):
+    wh = Workspace.fresh(spark, "editions").warehouse
+    rows = delivered(spark, [(1, day(0), "AA", 1)]).unionByName(delivered(spark, [(1, day(0), "AA", 1), (1, day(1), "AA", 2)], "latest"))
+    load_bronze(wh, rows, EPIDEMIOLOGY, editions=("full", "latest"))
+    assert held(wh) == {(day(1), "AA", 2)}
+    assert [r.reason for r in wh.read(QUARANTINE_TABLE).collect()] == ["conflicting_duplicate"] * 2
