@@ -19,6 +19,7 @@ from .frames import map_batches, written
 
 BLOCK_ROWS = 1 << 13
 QUERY_ROWS = 1 << 9
+GROUP_QUERIES = 1 << 13
 HIGH_COSINE = 0.8
 SLACK = 1 - 1e-9
 FOUND = "query_id bigint, vec_id bigint, score bigint"
@@ -124,7 +125,8 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFram
     numbered = packed.select("longest", F.xxhash64("ids").alias("mark")).distinct()
     numbered = numbered.select((F.row_number().over(order) - 1).cast("bigint").alias("block"), F.col("mark").alias("m"))
     blocks = packed.join(F.broadcast(numbered), F.xxhash64("ids") == F.col("m")).select("block", "ids", "vectors")
-    asked = _blocks(queries, queries.count(), QUERY_ROWS, width).select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
+    asked_count = max(1, queries.count())
+    asked = _blocks(queries, asked_count, QUERY_ROWS, width).select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
 
     def unpack(ids: bytes, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         return np.frombuffer(ids, np.int64), np.frombuffer(data, np.int64).reshape(-1, width)
@@ -144,17 +146,23 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFram
                 last = int(np.searchsorted(-np.array(longest), -least.min(), side="right"))
                 yield pa.RecordBatch.from_pydict({"query_ids": [row["query_ids"]], "queries": [row["queries"]], "bounds": [bounds.tobytes()], "last": pa.array([max(last, 1)], pa.int64())})
 
-    def search(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                (query_ids, q), (ids, v) = unpack(row["query_ids"], row["queries"]), unpack(row["ids"], row["vectors"])
-                made = search_block(query_ids, q, np.frombuffer(row["bounds"], np.int64), ids, v, k)
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in made], names=["query_id", "vec_id", "score"])
+    def search(asking: pa.Table, held: pa.Table) -> pa.Table:
+        made = [np.zeros((3, 0), np.int64)]
+        for block in held.to_pylist():
+            ids, v = unpack(block["ids"], block["vectors"])
+            for row in asking.to_pylist():
+                query_ids, q = unpack(row["query_ids"], row["queries"])
+                made.append(np.stack(search_block(query_ids, q, np.frombuffer(row["bounds"], np.int64), ids, v, k)))
+        return pa.Table.from_arrays([pa.array(x, pa.int64()) for x in np.concatenate(made, axis=1)], names=["query_id", "vec_id", "score"])
 
     begun = asked.withColumn("block", F.lit(0).cast("bigint")).join(blocks, "block")
     bounded = written(map_batches(begun, first_bounds, "query_ids binary, queries binary, bounds binary, last bigint"), "query-bounds")
+    # A block meets its queries in groups of some thousands. Joined to each of them, it would be copied as often.
+    groups = -(-asked_count // GROUP_QUERIES)
     sent = bounded.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("last") - 1)))
-    found = map_batches(sent.join(blocks, "block").select("query_ids", "queries", "bounds", "ids", "vectors"), search, FOUND)
+    sent = sent.select("block", F.pmod(F.xxhash64("query_ids"), F.lit(groups)).alias("part"), "query_ids", "queries", "bounds")
+    held = blocks.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(groups - 1).cast("bigint"))))
+    found = sent.groupBy("block", "part").cogroup(held.groupBy("block", "part")).applyInArrow(search, FOUND)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
