@@ -12,7 +12,7 @@ from stratum.feeds import EPIDEMIOLOGY
 from stratum.plans.forecast import case_forecast
 from stratum.plans.vintages import case_count_vintages
 from stratum.plans.workspace import Workspace
-from stratum.sources.export import must_refuse, release_csv
+from stratum.sources.export import export, must_refuse, release_csv
 
 CUTOFF = datetime.date(2022, 9, 3)
 
@@ -99,6 +99,15 @@ def test_text_release_gives_back_every_value(spark):
     assert empty.columns == rows.columns and empty.count() == 0
 
 
+def test_existing_target_is_refused_before_rows_are_computed(spark):
+    rows = spark.range(3).select(F.col("id").cast("string").alias("place"))
+    target = Workspace.fresh(spark, "refused").path("release")
+    release_csv(rows, target, F.col("place"))
+    failing = spark.range(3).select(F.raise_error(F.concat(F.lit("computed "), "id")).cast("string").alias("place"))
+    must_refuse(lambda: release_csv(failing, target, F.col("place")))
+    must_refuse(lambda: export(failing.repartition("place"), target, read_back=False))
+
+
 def test_must_refuse_tells_other_failures_apart(spark):
     with pytest.raises(AnalysisException):
         must_refuse(lambda: spark.table("no_such_table"))
