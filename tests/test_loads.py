@@ -10,6 +10,7 @@ from stratum.feeds import EPIDEMIOLOGY, FEEDS, bronze_table_name
 from stratum.plans.audit import audit_log
 from stratum.plans.backfill import backfill
 from stratum.plans.bronze import QUARANTINE_TABLE, load_bronze, load_csv, refresh_latest
+from stratum.plans.silver import SILVER_TABLE, build_silver
 from stratum.plans.workspace import Workspace
 from stratum.sources.releases import Releases
 
@@ -207,3 +208,15 @@ def test_rows_of_one_file_conflict_across_editions(spark):
     load_bronze(wh, rows, EPIDEMIOLOGY, editions=("full", "latest"))
     assert held(wh) == {(day(1), "AA", 2)}
     assert [r.reason for r in wh.read(QUARANTINE_TABLE).collect()] == ["conflicting_duplicate"] * 2
+
+
+def test_silver_merge_does_not_copy_its_staged_rows(spark, monkeypatch):
+    wh = Workspace.fresh(spark, "silver_once").warehouse
+    none = {feed: spark.createDataFrame([], spec.schema()) for feed, spec in FEEDS.items()}
+    day = lambda keys, n: spark.createDataFrame([(dt.date(2022, 9, 1), k, *[n] * 8) for k in keys], EPIDEMIOLOGY.schema())
+    build_silver(wh, none | {"epidemiology": day("AB", 1)})
+    labels, stage = [], wh.stage
+    monkeypatch.setattr(wh, "stage", lambda df, label: labels.append(label) or stage(df, label))
+    build_silver(wh, none | {"epidemiology": day("BC", 2)})
+    assert {(r.location_key, r.new_tested) for r in wh.read(SILVER_TABLE).collect()} == {("A", 1), ("B", 2), ("C", 2)}
+    assert labels == ["silver_join", "partitions", SILVER_TABLE]
