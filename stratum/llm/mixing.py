@@ -67,9 +67,10 @@ def mix_sources(
     # groups of documents, then over the groups' totals.
     groups = isqrt(docs.count()) + 1
     order = F.xxhash64(doc_id)
+    # Within a struct, NULL equals NULL. So rows meet their slots by plain equality, where the window put them, without another shuffle.
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("mix_slot", "mix_order")]).alias("row"),
-        F.col(source).alias("source"),
+        F.struct(F.col(source).alias("name")).alias("source"),
         F.greatest(F.coalesce(size if size is not None else F.lit(1), F.lit(0)), F.lit(0)).cast("bigint").alias("size"),
         order.alias("mix_order"),
         F.pmod(order, F.lit(groups)).alias("part"),
@@ -79,7 +80,7 @@ def mix_sources(
     offsets = totals.select("source", "part", "total", before.alias("offset"))
     within = Window.partitionBy("source", "part").orderBy("mix_order").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    amounts = totals.groupBy(F.col("source").alias("s")).agg(F.sum("total").alias("amount"))
+    amounts = totals.groupBy(F.col("source.name").alias("s")).agg(F.sum("total").alias("amount"))
     # One block more than full ones: a document of size 0 may begin where the last one ends.
     blocks = (F.floor(F.col("amount") / block_size) + 1).alias("blocks")
     sources = weights.where("weight > 0").join(amounts, F.col("source").eqNullSafe(F.col("s"))).select("source", "weight", blocks)
@@ -87,10 +88,10 @@ def mix_sources(
     plan = plan_slots(sources).withColumnRenamed("source", "planned")
     block = lambda place: F.floor(place / F.lit(block_size))
     crossed = offsets.withColumn("block", F.explode(F.sequence(block(F.col("offset")), block(F.col("offset") + F.col("total")))))
-    crossed = crossed.join(plan, F.col("source").eqNullSafe(F.col("planned")) & (F.col("block") == F.col("nth")), "left")
+    crossed = crossed.join(plan, F.col("source.name").eqNullSafe(F.col("planned")) & (F.col("block") == F.col("nth")), "left")
     slots = F.sort_array(F.collect_list("slot")).alias("slots")
     groups_slots = crossed.groupBy(F.col("source").alias("s"), F.col("part").alias("p")).agg(F.first("offset").alias("offset"), slots)
-    placed = placed.join(groups_slots, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
+    placed = placed.join(groups_slots, (F.col("source") == F.col("s")) & (F.col("part") == F.col("p")))
     slot = F.try_element_at("slots", (block(F.col("before") + F.col("offset")) - block(F.col("offset")) + 1).cast("int"))
     return placed.select("row.*", slot.alias("mix_slot"), "mix_order")
 

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from stratum.llm import bpe, jaccard_join, key_filter, line_dedup, mixing, quality_classifier, repetition_rules, secret_scan, token_counts
 from stratum.llm.jobs import tokenizer_path
+from stratum.sources.tables import session_conf
 
 SPACE = " \t\n\x0b\x0c\r"
 #: Columns that carry the names of the operators' own ones.
@@ -252,6 +253,15 @@ def test_mix_deviates_by_less_than_a_block(spark, docs, empty):
     assert mixing.mixing_report(empty).count() == 0
 
 
+def test_mixing_deals_out_whole_rows_once(spark):
+    rows = spark.range(100).selectExpr("id AS doc_id", "nullif(id % 3, 0) AS source")
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        placed = mixing.mix_sources(rows, mixing.tempered_weights(rows), block_size=1)
+        plan = placed._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        assert len({r.mix_slot for r in placed.collect()}) == 100
+    assert len(re.findall(r"Exchange\nInput \[\d+\]: \[row#", plan)) == 1
+
+
 def test_quality_is_learned(spark, empty):
     r = random.Random(4)
     good = lambda: " ".join(r.choice(["river", "stone", "light", "green", "walks", "slowly"]) for _ in range(30))
