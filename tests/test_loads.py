@@ -13,6 +13,7 @@ from stratum.plans.bronze import QUARANTINE_TABLE, load_bronze, load_csv, refres
 from stratum.plans.silver import SILVER_TABLE, build_silver
 from stratum.plans.workspace import Workspace
 from stratum.sources.releases import Releases
+from stratum.sources.tables import Warehouse
 
 TABLE = bronze_table_name("epidemiology")
 
@@ -202,6 +203,21 @@ def test_merge_replaces_rows_of_keys_with_spaces(spark):
     assert wh.read_by_name("t", ["k"]).count() == len(keys)
 
 
+def test_only_a_table_that_exists_is_replaced_by_renaming(spark, monkeypatch):
+    wh, renamed, rename = Workspace.fresh(spark, "renamed").warehouse, [], Warehouse.rename
+    monkeypatch.setattr(Warehouse, "rename", lambda self, table, to: renamed.append(to) or rename(self, table, to))
+    rows = lambda v: spark.createDataFrame([(k, 1, v) for k in (" XH", "XH", "a%b")], "k string, d int, v int")
+    with pytest.raises(Exception, match="made to fail"):
+        wh.overwrite(rows(0).withColumn("v", F.raise_error(F.lit("made to fail")).cast("int")), "t", ["k"])
+    assert not wh.exists("t")
+    wh.overwrite(rows(1), "t", ["k"])
+    assert renamed == []
+    wh.overwrite(rows(2), "t", ["k"])
+    assert len(renamed) == 2
+    wh.merge("t", rows(3), ["d", "k"], partition_by=["k"], columns=["k", "d", "v"])
+    assert sorted(map(tuple, wh.read("t", ["k", "d", "v"]).collect())) == [(" XH", 1, 3), ("XH", 1, 3), ("a%b", 1, 3)]
+
+
 def test_rows_of_one_file_conflict_across_editions(spark):
     wh = Workspace.fresh(spark, "editions").warehouse
     rows = delivered(spark, [(1, day(0), "AA", 1)]).unionByName(delivered(spark, [(1, day(0), "AA", 1), (1, day(1), "AA", 2)], "latest"))
